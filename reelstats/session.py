@@ -18,14 +18,17 @@ DEFAULT_CONF = {
 
 
 def build_session(
-    master: str = "local[*]", app_name: str = "reelstats", conf: dict[str, str] | None = None
+    master: str | None = None, app_name: str = "reelstats", conf: dict[str, str] | None = None
 ) -> SparkSession:
     """Return a session with adaptive execution on and the UI off.
 
+    ``master`` is left to ``spark-submit`` unless given (e.g. ``"local[8]"``).
     ``conf`` adds or overrides Spark settings, e.g.
     ``{"spark.sql.shuffle.partitions": "400"}``.
     """
-    builder = SparkSession.builder.master(master).appName(app_name)
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
