@@ -20,3 +20,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The movies, users and ratings tables, in that order."""
     return tuple(read_table(spark, data_dir, n) for n in ("movies", "users", "ratings"))
+
+
+def stream_path(path: str) -> str:
+    """``path`` as a pattern a file stream accepts for a file or a folder.
+
+    File streams require a folder unless the path is a glob; wrapping the
+    last character in a one-character class makes a glob that matches
+    exactly this path.
+    """
+    path = path.rstrip("/")
+    return f"{path[:-1]}[{path[-1]}]"
