@@ -50,3 +50,9 @@ def quarantine_invalid(ratings: DataFrame, rating: str = "rating") -> DataFrame:
     rejected = ratings.where(~F.coalesce(valid_rating(r), F.lit(False)))
     reason = F.when(r.isNull(), F.lit("null_rating")).otherwise(F.lit("out_of_range"))
     return rejected.withColumn("reason", reason)
+
+
+def split_by_rating_rule(ratings: DataFrame, rating: str = "rating") -> tuple[DataFrame, DataFrame]:
+    """(rows that go on to cleaning, rejected rows with their reason).
+    Every input row lands in exactly one of the two."""
+    return reject_invalid(ratings, valid_rating(rating)), quarantine_invalid(ratings, rating)

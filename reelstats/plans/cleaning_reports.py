@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelstats.functions.columns import valid_rating
@@ -9,6 +11,8 @@ from reelstats.operators import cleaning, integrity, quality
 from reelstats.operators import movies as movie_ops
 from reelstats.plans import inputs
 from reelstats.plans.inputs import CLEAN_CTES
+from reelstats.session import work_dir
+from reelstats.sources.sinks import write_parquet
 
 
 def drop_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,8 +56,15 @@ CLEAN_USERS_SQL = "SELECT DISTINCT * FROM users"
 
 
 def quarantine_invalid_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rating rows the range rule rejects, with the reason."""
-    return cleaning.quarantine_invalid(inputs.raw(spark, data_dir, "ratings"))
+    """Set aside the rating rows the range rule rejects, with the reason.
+
+    The rejected rows are written to a quarantine dataset (read back as the
+    result); the valid rows go on to de-duplication, as in ``clean_ratings``.
+    """
+    _valid, rejected = cleaning.split_by_rating_rule(inputs.raw(spark, data_dir, "ratings"))
+    path = os.path.join(work_dir(spark, "quarantine_invalid_ratings"), "quarantine")
+    write_parquet(rejected, path)
+    return spark.read.parquet(path)
 
 
 QUARANTINE_INVALID_RATINGS_SQL = """

@@ -202,3 +202,32 @@ def test_second_write_replaces_the_first(spark, scratch_dir):
     write_parquet(ratings(spark, [(2, 2, 2, 2), (3, 3, 3, 3)]).repartition(3), path, num_files=1)
     assert sorted(r.user_id for r in spark.read.parquet(path).collect()) == [2, 3]
     assert len([f for f in os.listdir(path) if f.endswith(".parquet")]) == 1
+
+
+def test_incremental_statistics_ignore_a_rerun_and_batch_order(spark, scratch_dir):
+    from reelstats.operators.incremental import MovieStatsStore
+
+    a = ratings(spark, [(1, 1, 5, 1), (2, 1, 3, 2), (3, None, 2, 3)])
+    b = ratings(spark, [(1, 1, 5, 1), (4, 2, 1, 4)])
+    first = MovieStatsStore(os.path.join(scratch_dir, "ab"))
+    assert first.apply(spark, "a", a) and first.apply(spark, "b", b)
+    assert not first.apply(spark, "a", a)
+    second = MovieStatsStore(os.path.join(scratch_dir, "ba"))
+    second.apply(spark, "b", b)
+    second.apply(spark, "a", a)
+    expected = [(1, 3, 5, 3, 13 / 3), (2, 1, 1, 1, 1.0), (None, 1, 2, 2, 2.0)]
+    assert_same_rows(spark_rows(first.statistics(spark)), expected, "a then b")
+    assert_same_rows(spark_rows(second.statistics(spark)), expected, "b then a")
+
+
+def test_merge_keeps_the_best_row_and_is_idempotent(spark, scratch_dir):
+    from reelstats.operators.incremental import BestPairTable
+
+    table = BestPairTable(os.path.join(scratch_dir, "best"), buckets=4)
+    table.create(ratings(spark, [(1, 1, 3, 10), (1, 2, 5, 10), (None, 3, 4, None)]))
+    batch = ratings(spark, [(1, 1, 4, 20), (1, 2, 5, 5), (2, 2, 1, 1), (None, 3, 4, 1)])
+    table.merge(spark, batch)
+    expected = [(1, 1, 4, 20), (1, 2, 5, 5), (2, 2, 1, 1), (None, 3, 4, None)]
+    assert_same_rows(spark_rows(table.read(spark)), expected, "merged")
+    table.merge(spark, batch)
+    assert_same_rows(spark_rows(table.read(spark)), expected, "merged twice")
