@@ -24,8 +24,19 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def _row_multiplicity(df: DataFrame) -> DataFrame:
-    return df.groupBy(*[_q(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("_n"))
+MULTIPLICITY = "_n"
+
+
+def row_multiplicity(df: DataFrame) -> DataFrame:
+    """One row per distinct row of ``df`` with its number of copies in ``_n``.
+
+    This single aggregation carries everything profiling and cleaning need:
+    its rows are the de-duplicated table and ``_n`` gives row, duplicate and
+    (weighted) null counts.
+    """
+    return df.groupBy(*[_q(c) for c in df.columns]).agg(F.count(F.lit(1)).alias(MULTIPLICITY))
+
+
 
 
 def table_shape(tables: dict[str, DataFrame]) -> DataFrame:
@@ -56,7 +67,7 @@ def duplicate_count(tables: dict[str, DataFrame]) -> DataFrame:
     """``table_name, n_duplicates``: rows minus distinct rows, 0 when empty."""
     frames = []
     for name, df in tables.items():
-        dup = _row_multiplicity(df).agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("n_duplicates"))
+        dup = row_multiplicity(df).agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("n_duplicates"))
         frames.append(dup.select(F.lit(name).alias("table_name"), "n_duplicates"))
     return _union(frames)
 
@@ -67,15 +78,21 @@ def quality_report(tables: dict[str, DataFrame]) -> DataFrame:
     One shuffle per table: null counts are weighted by row multiplicity, so
     they equal counts over the raw rows.
     """
+    return quality_report_from_multiplicity({name: row_multiplicity(df) for name, df in tables.items()})
+
+
+def quality_report_from_multiplicity(grouped: dict[str, DataFrame]) -> DataFrame:
+    """``quality_report`` from tables already grouped by ``row_multiplicity``."""
     frames = []
-    for name, df in tables.items():
-        n = F.col("_n")
+    for name, counted in grouped.items():
+        columns = [c for c in counted.columns if c != MULTIPLICITY]
+        n = F.col(MULTIPLICITY)
         aggs = [
             F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias("_rows"),
             F.coalesce(F.sum(n - 1), F.lit(0)).cast("bigint").alias("_dups"),
-        ] + [F.coalesce(F.sum(F.when(_q(c).isNull(), n)), F.lit(0)).cast("bigint").alias(c) for c in df.columns]
-        wide = _row_multiplicity(df).agg(*aggs)
-        long = wide.unpivot(["_rows", "_dups"], df.columns, "column_name", "n_null")
+        ] + [F.coalesce(F.sum(F.when(_q(c).isNull(), n)), F.lit(0)).cast("bigint").alias(c) for c in columns]
+        wide = counted.agg(*aggs)
+        long = wide.unpivot(["_rows", "_dups"], columns, "column_name", "n_null")
         frames.append(
             long.select(
                 F.lit(name).alias("table_name"),
@@ -104,7 +121,7 @@ def cleaning_summary(tables: dict[str, DataFrame], rules: dict[str, str] | None
             if name in rules
             else F.lit(0)
         )
-        summary = _row_multiplicity(df).agg(
+        summary = row_multiplicity(df).agg(
             F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias("n_raw"),
             F.count(F.lit(1)).alias("_distinct"),
             invalid.cast("bigint").alias("n_invalid_removed"),

@@ -22,11 +22,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelstats.functions.columns import valid_rating
 from reelstats.operators import cleaning, quality, ranking
 from reelstats.operators import movies as movie_ops
 from reelstats.plans.writes import dataset_counts, write_datasets
 from reelstats.schemas import MOVIES, RATINGS, USERS
-from reelstats.session import build_session, work_dir
+from reelstats.session import build_session, checkpoint_root, work_dir
 from reelstats.sources.delimited import parse_delivered_lines, read_delimited
 from reelstats.sources.tables import read_table
 
@@ -53,16 +54,25 @@ def run(
     output_dir: str,
     num_files: int | None = None,
 ) -> BatchResult:
-    """Profile, clean, analyse and write parsed input tables."""
+    """Profile, clean, analyse and write parsed input tables.
+
+    Each parsed table is grouped by its full row once (one scan of the text,
+    one shuffle) and materialised in the checkpoint folder; the profile and
+    the cleaned table both read that grouping, so the raw text is never
+    parsed twice.
+    """
+    checkpoint_root(spark)
     parsed = {"movies": movies, "users": users, "ratings": ratings}
-    report = quality.quality_report(parsed)
+    grouped = {name: quality.row_multiplicity(df).checkpoint(eager=True) for name, df in parsed.items()}
+    report = quality.quality_report_from_multiplicity(grouped)
     for row in report.collect():
         log.info("quality %s.%s: %d null, %d rows, %d duplicates", *row)
 
+    distinct = {name: g.drop(quality.MULTIPLICITY) for name, g in grouped.items()}
     cleaned = {
-        "movies": cleaning.clean_dimension(movies),
-        "ratings": cleaning.clean_ratings(ratings),
-        "users": cleaning.clean_dimension(users),
+        "movies": distinct["movies"],
+        "ratings": cleaning.reject_invalid(distinct["ratings"], valid_rating("rating")),
+        "users": distinct["users"],
     }
     paths = write_datasets(cleaned, output_dir, num_files)
     clean_movies = spark.read.parquet(paths["movies"])
