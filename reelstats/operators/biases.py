@@ -21,6 +21,7 @@ from __future__ import annotations
 import logging
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -79,7 +80,13 @@ def fit_biases(
     if mu_row is None or mu_row[0] is None:
         return spark.createDataFrame([], "kind string, id bigint, bias double, mu double")
     mu = float(mu_row[0])
-    pairs = pair_counts(rows, mu).checkpoint(eager=True)
+    # Partitioned by user once and cached: the cached relation keeps that
+    # partitioning, so each iteration joins the user vector without shuffling
+    # the pair table again (a lost block is recomputed from its lineage).  A
+    # user's pairs are bounded by the catalogue size.  An explicit partition
+    # count keeps adaptive execution from coalescing the partitioning away.
+    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    pairs = pair_counts(rows, mu).repartition(n_parts, "user_id").persist(StorageLevel.MEMORY_AND_DISK)
     v = _initial_vectors(pairs, reg).checkpoint(eager=True)
     rz = v.agg(F.sum(F.col("r") * F.col("r") / F.col("d"))).first()[0] or 0.0
     rr = v.agg(F.sum(F.col("r") * F.col("r"))).first()[0] or 0.0
@@ -109,7 +116,9 @@ def fit_biases(
             "kind", "id", "d", "x", "r", (F.col("r") / F.col("d") + F.lit(beta) * F.col("p")).alias("p")
         )
     log.info("bias solver converged after %d iterations (residual %.3g)", iteration, math.sqrt(rr))
-    return v.select("kind", "id", F.col("x").alias("bias"), F.lit(mu).alias("mu"))
+    result = v.select("kind", "id", F.col("x").alias("bias"), F.lit(mu).alias("mu")).checkpoint(eager=True)
+    pairs.unpersist()
+    return result
 
 
 def predict(rows: DataFrame, biases: DataFrame, low: float = 1.0, high: float = 5.0) -> DataFrame:
