@@ -19,13 +19,22 @@ from reelstats.operators.ranking import top_k_per_group
 def global_row_number(df: DataFrame, order: list[Column], col: str = "rank") -> DataFrame:
     """Number rows 1..N in ``order`` without moving them to one task.
 
-    Rows are range-partitioned and sorted; each partition numbers its own
-    rows, and a table of per-partition counts (one row per partition) gives
-    each partition its offset.
+    Rows are range-partitioned and sorted within each partition.
+    ``monotonically_increasing_id`` holds the partition index in its upper
+    bits and the row's position within the partition in its lower 33 bits,
+    so the position needs no further shuffle.  A table of per-partition
+    counts (one row per partition) gives each partition its offset.
     """
-    part = F.spark_partition_id()
-    sorted_rows = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_part", part)
-    local = sorted_rows.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
+    # An explicit partition count keeps adaptive execution from coalescing the
+    # range partitions differently in the two branches that read them.
+    n_parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    part = F.spark_partition_id().cast("long")
+    local = (
+        df.repartitionByRange(n_parts, *order)
+        .sortWithinPartitions(*order)
+        .withColumn("_part", part)
+        .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.col("_part"), 33) + 1)
+    )
     counts = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",
