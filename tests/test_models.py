@@ -94,3 +94,16 @@ def test_recommendations_are_unseen_and_meet_the_popularity_bar(spark, data_root
         base_hits.append(len(set(baseline) & wanted))
         model_hits.append(len(recs.get(user, set()) & wanted))
     assert np.mean(model_hits) >= 0.5 * np.mean(base_hits)
+
+
+def test_recommendations_do_not_depend_on_the_join_strategy(spark, sf_small):
+    train, _ = model_reports.split_by_time(model_reports._complete_clean(spark, sf_small))
+    scores = recommend.popularity_scores(train)
+    broadcast = sorted(tuple(r) for r in recommend.recommend_unseen(train, scores, 10).collect())
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        merged = sorted(tuple(r) for r in recommend.recommend_unseen(train, scores, 10).collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert broadcast == merged
