@@ -61,6 +61,17 @@ def genre_list(genres: str | Column) -> Column:
 
 def utc_day(epoch_seconds: str | Column) -> Column:
     """The UTC calendar date of an epoch-seconds value, independent of the
-    session time zone."""
+    session time zone (null for values beyond the date range)."""
     secs = _col(epoch_seconds)
-    return F.date_from_unix_date(F.floor(secs / F.lit(86400)).cast("int"))
+    return F.date_from_unix_date(F.floor(secs / F.lit(86400)).try_cast("int"))
+
+
+# Epoch seconds whose microseconds still fit in a timestamp.
+_MAX_TIMESTAMP_SECONDS = 9_000_000_000_000
+
+
+def event_time(epoch_seconds: str | Column) -> Column:
+    """Epoch seconds as a timestamp; null (rather than an overflow error)
+    for values a timestamp cannot hold."""
+    secs = _col(epoch_seconds)
+    return F.when(F.abs(secs) < F.lit(_MAX_TIMESTAMP_SECONDS), F.timestamp_seconds(secs))

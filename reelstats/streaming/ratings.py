@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelstats.functions.columns import utc_day, valid_rating
+from reelstats.functions.columns import event_time, utc_day, valid_rating
 from reelstats.operators import cleaning, ranking, segments
 from reelstats.schemas import RATINGS
 from reelstats.streaming.snapshots import SnapshotTable
@@ -39,9 +39,7 @@ def read_ratings_stream(spark: SparkSession, path: str, max_files_per_trigger: i
 
 def clean_stream(ratings: DataFrame, lateness: str = LATENESS_BOUND) -> DataFrame:
     """Valid, de-duplicated rows of a ratings stream."""
-    timed = ratings.where(valid_rating("rating")).withColumn(
-        "_event_time", F.timestamp_seconds("rated_at")
-    )
+    timed = ratings.where(valid_rating("rating")).withColumn("_event_time", event_time("rated_at"))
     return (
         timed.withWatermark("_event_time", lateness)
         .dropDuplicates([*RATING_COLUMNS, "_event_time"])

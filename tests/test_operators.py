@@ -231,3 +231,11 @@ def test_merge_keeps_the_best_row_and_is_idempotent(spark, scratch_dir):
     assert_same_rows(spark_rows(table.read(spark)), expected, "merged")
     table.merge(spark, batch)
     assert_same_rows(spark_rows(table.read(spark)), expected, "merged twice")
+
+
+def test_absurd_times_do_not_fail(spark):
+    from reelstats.operators import activity
+
+    df = ratings(spark, [(1, 1, 3, 9_200_000_000_000_000_000), (1, 2, 4, -9_000_000_000_000_000), (1, 3, 5, 86400 * 31)])
+    months = {r.month: r.n_ratings for r in activity.ratings_per_month(df).collect()}
+    assert months["1970-02"] == 1
