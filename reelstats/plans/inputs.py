@@ -28,7 +28,7 @@ def raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, data_dir, name) for name in ("movies", "users", "ratings")}
 
 
-# SQL building blocks shared by the reference statements.
+# SQL building blocks shared by the expected-result statements.
 CLEAN_CTES = """
 clean_ratings AS (SELECT DISTINCT * FROM ratings WHERE rating BETWEEN 1 AND 5),
 clean_movies AS (SELECT DISTINCT * FROM movies),

@@ -1,4 +1,4 @@
-"""The examples the original job was tested with, on the same rows."""
+"""Small worked examples with known answers; all rows are made up for the tests."""
 
 from __future__ import annotations
 

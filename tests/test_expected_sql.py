@@ -1,4 +1,4 @@
-"""Every job that has a reference SQL statement must return the same rows
+"""Every job that has an expected-result SQL statement must return the same rows
 (as a multiset, floats to 9 decimals) and column names as DuckDB running
 that statement over the same Parquet tables."""
 
@@ -34,7 +34,7 @@ def test_pairs_found():
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", PAIRS)
-def test_matches_reference_sql(spark, data_root, folder, job, sql):
+def test_matches_expected_sql(spark, data_root, folder, job, sql):
     data_dir = f"{data_root}/{folder}"
     df = job(spark, data_dir)
     names, expected = duckdb_rows(data_dir, sql)

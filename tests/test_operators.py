@@ -1,4 +1,5 @@
-"""Operator semantics on small rows built here, including odd rows."""
+"""Operator semantics on small rows built here, including odd rows; all rows
+are made up for the tests."""
 
 from __future__ import annotations
 
