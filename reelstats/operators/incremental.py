@@ -126,9 +126,13 @@ class BestPairTable:
     def _bucketed(self, df: DataFrame) -> DataFrame:
         return df.withColumn(BUCKET, F.pmod(F.xxhash64("user_id", "movie_id"), F.lit(self.buckets)).cast("int"))
 
+    def _by_bucket(self, df: DataFrame) -> DataFrame:
+        # One task per bucket, so each bucket folder gets one file.
+        return df.repartition(self.buckets, BUCKET)
+
     def create(self, clean: DataFrame) -> None:
         best = self._bucketed(best_rating_per_pair(clean))
-        best.write.mode("overwrite").partitionBy(BUCKET).parquet(self.path)
+        self._by_bucket(best).write.mode("overwrite").partitionBy(BUCKET).parquet(self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.path).drop(BUCKET)
@@ -148,7 +152,8 @@ class BestPairTable:
         checkpoint_root(spark)
         merged = merged.checkpoint(eager=True)
         (
-            merged.write.mode("overwrite")
+            self._by_bucket(merged)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BUCKET)
             .parquet(self.path)
