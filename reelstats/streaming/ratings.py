@@ -159,11 +159,14 @@ def start_top3_per_user(ratings: DataFrame, paths: StreamPaths, k: int = 3, avai
     table = SnapshotTable(paths["top3_per_user"])
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        # On a replay of a committed batch, start again from the snapshot before it.
-        previous = table.read(batch.sparkSession, TOP3_SCHEMA, before=batch_id)
+        spark = batch.sparkSession
+        last = table.last_batch(spark)
+        if last is not None and batch_id <= last:
+            return  # replay of a committed batch after a restart
+        previous = table.read(spark, TOP3_SCHEMA)
         rows = batch.where(valid_rating("rating")).select(*RATING_COLUMNS)
         candidates = previous.select(*RATING_COLUMNS).unionByName(rows)
-        table.write(ranking.top_k_per_user(ranking.best_rating_per_pair(candidates), k), batch_id)
+        table.write(ranking.top_k_per_user(ranking.best_rating_per_pair(candidates), k), batch_id, last)
 
     writer = (
         ratings.writeStream.option("checkpointLocation", paths["_checkpoint_top3_per_user"])

@@ -1,10 +1,12 @@
 """A result table replaced after every micro-batch.
 
-Two slot folders alternate: batch ``n`` is written to slot ``n % 2`` and,
-once written, a commit row ``n`` is appended to ``_commits``.  Readers take
-the slot of the highest committed batch, so a batch that fails half way
-never hides the previous result, and replaying a batch (which streaming
-does after a restart) rewrites the same slot with the same rows.
+Batch ``n`` writes its rows to slot folder ``n % 2`` and then records ``n``
+in pointer folder ``n % 2``.  Readers take the highest batch id found in the
+two pointers and read that slot, so a batch that fails half way never hides
+the previous result.  A batch id at or below the last recorded one is a
+replay after a restart and is skipped: its result is already in place.
+Storage stays at two slots and two one-row pointers however long the
+stream runs.
 """
 
 from __future__ import annotations
@@ -15,36 +17,54 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_POINTER_SCHEMA = "batch_id bigint"
+
 
 class SnapshotTable:
     def __init__(self, root: str):
         self.root = root
-        self.commits = os.path.join(root, "_commits")
 
     def slot_path(self, batch_id: int) -> str:
         return os.path.join(self.root, f"slot={batch_id % 2}")
 
+    def _pointer_path(self, batch_id: int) -> str:
+        return os.path.join(self.root, f"_committed_{batch_id % 2}")
+
     def last_batch(self, spark: SparkSession) -> int | None:
-        try:
-            row = spark.read.parquet(self.commits).agg(F.max("batch_id")).first()
-        except AnalysisException as exc:
-            if exc.getCondition() == "PATH_NOT_FOUND":
-                return None
-            raise
-        return None if row is None or row[0] is None else int(row[0])
-
-    def read(self, spark: SparkSession, schema: str | None = None, before: int | None = None) -> DataFrame | None:
-        """The latest committed snapshot (or the one committed for the batch
-        before ``before``); an empty frame of ``schema`` when there is none."""
+        """The highest committed batch id, or None before the first commit."""
+        found = []
+        for k in (0, 1):
+            try:
+                value = spark.read.schema(_POINTER_SCHEMA).parquet(self._pointer_path(k)).agg(F.max("batch_id")).first()[0]
+            except AnalysisException as exc:
+                if exc.getCondition() != "PATH_NOT_FOUND":
+                    raise
+                value = None
+            if value is not None:
+                found.append(int(value))
+        return max(found) if found else None
+
+    def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame | None:
+        """The latest committed snapshot; an empty frame of ``schema`` (or
+        None) before the first commit."""
         last = self.last_batch(spark)
-        if before is not None and last is not None and last >= before:
-            last = before - 1
-        if last is None or last < 0:
+        if last is None:
             return spark.createDataFrame([], schema) if schema else None
         return spark.read.parquet(self.slot_path(last))
 
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        """Write ``df`` as the snapshot of ``batch_id`` and commit it."""
+    def write(self, df: DataFrame, batch_id: int, last: int | None = None) -> bool:
+        """Write ``df`` as the snapshot of ``batch_id`` and commit it.
+
+        ``last`` is the last committed batch id if the caller has read it.
+        Returns False (and writes nothing) for an already committed batch.
+        """
         spark = df.sparkSession
+        if last is None:
+            last = self.last_batch(spark)
+        if last is not None and batch_id <= last:
+            return False
         df.write.mode("overwrite").parquet(self.slot_path(batch_id))
-        spark.createDataFrame([(int(batch_id),)], "batch_id bigint").write.mode("append").parquet(self.commits)
+        spark.createDataFrame([(int(batch_id),)], _POINTER_SCHEMA).write.mode("overwrite").parquet(
+            self._pointer_path(batch_id)
+        )
+        return True

@@ -160,3 +160,15 @@ def test_rating_lines_stream_keeps_every_line_once(spark, scratch_dir):
     assert_same_rows(valid, [(1, 1, 10, 4, 100), (2, 1, 10, 4, 100), (9, 5, 15, 1, 105)], "valid lines")
     rejected = sorted(r.line_id for r in spark.read.parquet(paths["quarantine"]).collect())
     assert rejected == [3, 4, 5, 7, 8]
+
+
+def test_snapshot_table_skips_replayed_batches(spark, scratch_dir):
+    table = SnapshotTable(os.path.join(scratch_dir, "snap"))
+    schema = "v int"
+    assert table.read(spark, schema).count() == 0
+    for batch_id, value in ((0, 10), (1, 11), (2, 12)):
+        assert table.write(spark.createDataFrame([(value,)], schema), batch_id)
+    assert not table.write(spark.createDataFrame([(99,)], schema), 2)
+    assert not table.write(spark.createDataFrame([(98,)], schema), 1)
+    assert table.last_batch(spark) == 2
+    assert [r.v for r in table.read(spark).collect()] == [12]
