@@ -3,9 +3,10 @@
 ``MovieStatsStore`` keeps per-movie partial aggregates (count, sum, max,
 min) that merge associatively, so a new batch is folded in without
 re-reading earlier batches.  Each applied batch writes a new state version
-and then records ``(batch_id, version)`` in a ledger; a batch id already in
-the ledger is skipped, so re-running a batch never counts it twice, and a
-run that stops before the ledger row is written simply redoes its version.
+(into the slot the current version does not use) and then records
+``(batch_id, version)`` in a ledger; a batch id already in the ledger is
+skipped, so re-running a batch never counts it twice, and a run that stops
+before the ledger row is written simply redoes its version.
 
 ``BestPairTable`` stores the best rating per (user, movie) partitioned by a
 hash bucket of the pair.  A merge rewrites only the buckets the batch
@@ -78,7 +79,10 @@ class MovieStatsStore:
         return _read_or_none(spark, self.ledger_path)
 
     def _version_path(self, version: int) -> str:
-        return os.path.join(self.root, f"version={version}")
+        # Two alternating slots: writing version k + 1 never touches the slot
+        # that holds version k, which the ledger still points to until the
+        # new version is complete.
+        return os.path.join(self.root, f"slot={version % 2}")
 
     def current_version(self, spark: SparkSession) -> int | None:
         ledger = self._ledger(spark)
