@@ -17,7 +17,6 @@ from __future__ import annotations
 
 import argparse
 import logging
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -91,9 +90,9 @@ def run_from_files(spark: SparkSession, input_dir: str, output_dir: str, num_fil
     """The job over delimited files in ``input_dir``."""
     return run(
         spark,
-        read_delimited(spark, os.path.join(input_dir, "movies*.dat"), MOVIES),
-        read_delimited(spark, os.path.join(input_dir, "users*.dat"), USERS),
-        read_delimited(spark, os.path.join(input_dir, "ratings*.dat"), RATINGS),
+        read_delimited(spark, input_dir, MOVIES, file_glob="movies*.dat"),
+        read_delimited(spark, input_dir, USERS, file_glob="users*.dat"),
+        read_delimited(spark, input_dir, RATINGS, file_glob="ratings*.dat"),
         output_dir,
         num_files,
     )

@@ -71,11 +71,16 @@ def parse_delivered_lines(
     return parse_delimited(selected, schema, line_col="raw", sep=sep, keep=keep)
 
 
-def read_delimited(spark: SparkSession, path: str, schema: StructType, sep: str = "::") -> DataFrame:
+def read_delimited(
+    spark: SparkSession, path: str, schema: StructType, sep: str = "::", file_glob: str | None = None
+) -> DataFrame:
     """Read headerless delimited text files at ``path`` against ``schema``.
 
-    The text source keeps each line's bytes untouched, so the UTF-8/Latin-1
-    decision is made per line by ``decode_line``.
+    ``path`` is a file, a folder or a glob; ``file_glob`` (for example
+    ``"movies*.dat"``) selects files by name within a folder.  The text
+    source keeps each line's bytes untouched, so the UTF-8/Latin-1 decision
+    is made per line by ``decode_line``.
     """
-    lines = spark.read.text(path).select(F.col("value").cast("binary").alias("raw"))
+    reader = spark.read.option("pathGlobFilter", file_glob) if file_glob else spark.read
+    lines = reader.text(path).select(F.col("value").cast("binary").alias("raw"))
     return parse_delimited(lines, schema, line_col="raw", sep=sep)

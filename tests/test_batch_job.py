@@ -35,9 +35,9 @@ def test_batch_job_writes_five_datasets_and_rerun_replaces(spark, scratch_dir):
     result = batch_job.run_from_files(spark, src, out)
     counts = {r.dataset: r.n_rows for r in result.counts.collect()}
 
-    m = read_delimited(spark, os.path.join(src, "movies*.dat"), MOVIES)
-    r = read_delimited(spark, os.path.join(src, "ratings*.dat"), RATINGS)
-    u = read_delimited(spark, os.path.join(src, "users*.dat"), USERS)
+    m = read_delimited(spark, src, MOVIES, file_glob="movies*.dat")
+    r = read_delimited(spark, src, RATINGS, file_glob="ratings*.dat")
+    u = read_delimited(spark, src, USERS, file_glob="users*.dat")
     cm, cr, cu = cleaning.clean_dimension(m), cleaning.clean_ratings(r), cleaning.clean_dimension(u)
     stats = movie_ops.with_rating_stats(cm, movie_ops.rating_stats(cr))
     top = ranking.favourite_titles(ranking.top_k_per_user(ranking.best_rating_per_pair(cr), 3), cm)
