@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.functions.columns import utc_day
+from reelstats.operators.skew import join_per_key
 
 
 def user_activity_profile(clean: DataFrame) -> DataFrame:
@@ -35,19 +36,21 @@ def user_activity_profile(clean: DataFrame) -> DataFrame:
     )
 
 
-def user_normalized_ratings(clean: DataFrame) -> DataFrame:
+def user_normalized_ratings(clean: DataFrame, hot_rows: int = 1_000_000) -> DataFrame:
     """Every clean rating of a non-null user with ``user_mean`` and
     ``z_score`` (population standard deviation; null when it is 0).
 
     The per-user moments are an aggregate joined back to the ratings; a
-    window partitioned by user would put a hot user's rows in one task.
+    window partitioned by user would put a hot user's rows in one task, so
+    the join splits users with more than ``hot_rows`` ratings over several
+    tasks instead.
     """
     rows = clean.where(F.col("user_id").isNotNull())
     moments = rows.groupBy("user_id").agg(
-        F.avg("rating").alias("user_mean"), F.stddev_pop("rating").alias("_sd")
+        F.count(F.lit(1)).alias("_n"), F.avg("rating").alias("user_mean"), F.stddev_pop("rating").alias("_sd")
     )
     z = F.when(F.col("_sd") != 0, (F.col("rating") - F.col("user_mean")) / F.col("_sd"))
-    return rows.join(moments, "user_id").select(
+    return join_per_key(rows, moments, "user_id", "_n", hot_rows=hot_rows).select(
         "user_id", "movie_id", "rating", "rated_at", "user_mean", z.alias("z_score")
     )
 

@@ -1,0 +1,55 @@
+"""Joining a per-key table back onto the rows it was computed from, with hot
+keys split.
+
+A key may hold a large share of all rows (one user or one movie can be a
+third of the ratings).  Joining such rows with a per-key table by a plain
+hash join sends all of that key's rows to one task, and adaptive skew
+handling cannot split it when the per-key side comes straight out of an
+aggregation.  Here keys with more than ``hot_rows`` rows are salted
+explicitly: their rows get one of ``spread`` salt values from a hash of the
+row, and their per-key row is repeated once per salt.  The threshold is an
+absolute row count (like adaptive execution's skew threshold), so hot keys
+are found from the per-key table inside the same plan, without a separate
+pass over the rows.  There are at most N / ``hot_rows`` hot keys for N rows
+(1,000 per billion rows by default), so their list is broadcast with a
+proven size bound.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SALT = "_salt"
+_FANOUT = "_fanout"
+
+
+def join_per_key(
+    rows: DataFrame,
+    per_key: DataFrame,
+    key: str,
+    count_col: str,
+    spread: int = 64,
+    hot_rows: int = 1_000_000,
+) -> DataFrame:
+    """Inner join of ``rows`` with ``per_key`` on ``key``.
+
+    ``per_key`` has one row per key and ``count_col`` holds the number of
+    ``rows`` with that key.  Salting changes only where rows are processed,
+    never the result.
+    """
+    hot = F.broadcast(per_key.where(F.col(count_col) > hot_rows).select(key, F.lit(spread).alias(_FANOUT)))
+    row_columns = [F.col(f"`{c}`") for c in rows.columns]
+    salted_rows = rows.join(hot, key, "left").withColumn(
+        SALT,
+        F.when(F.col(_FANOUT).isNotNull(), F.pmod(F.xxhash64(*row_columns), F.col(_FANOUT))).otherwise(F.lit(0)),
+    )
+    salted_keys = per_key.join(hot, key, "left").withColumn(
+        SALT,
+        F.explode(
+            F.when(F.col(_FANOUT).isNotNull(), F.sequence(F.lit(0).cast("long"), (F.col(_FANOUT) - 1).cast("long")))
+            .otherwise(F.array(F.lit(0).cast("long")))
+        ),
+    )
+    joined = salted_rows.drop(_FANOUT).join(salted_keys.drop(_FANOUT), [key, SALT])
+    return joined.drop(SALT)
