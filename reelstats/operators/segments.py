@@ -72,7 +72,12 @@ def mean_rating(clean: DataFrame, users: DataFrame, dim: str) -> DataFrame:
 
 def avg_rating_summary(clean: DataFrame, users: DataFrame, dims: tuple[str, ...] = DIMENSIONS) -> DataFrame:
     """``dimension, segment, n_ratings, avg_rating`` for every dimension."""
-    joined = _users_with_sums(clean, users).select("_n", "_s", *dims)
+    return summarize_user_sums(user_sums(clean), users, dims)
+
+
+def summarize_user_sums(sums: DataFrame, users: DataFrame, dims: tuple[str, ...] = DIMENSIONS) -> DataFrame:
+    """``avg_rating_summary`` from per-user ``user_id, _n, _s`` rows."""
+    joined = sums.join(users, "user_id", "inner").select("_n", "_s", *dims)
     return (
         _long(joined, dims)
         .groupBy("dimension", "segment")

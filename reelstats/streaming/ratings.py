@@ -117,15 +117,10 @@ def ratings_per_day_stream(clean: DataFrame) -> DataFrame:
     )
 
 
-def avg_rating_summary_stream(clean: DataFrame, users: DataFrame) -> DataFrame:
-    """``dimension, segment, n_ratings, avg_rating`` of a clean stream joined
-    to a static, de-duplicated users table."""
-    joined = clean.join(users, "user_id", "inner").select("rating", *segments.DIMENSIONS)
-    pairs = ", ".join(f"'{d}', CAST(`{d}` AS STRING)" for d in segments.DIMENSIONS)
-    long = joined.select("rating", F.expr(f"stack({len(segments.DIMENSIONS)}, {pairs}) AS (dimension, segment)"))
-    return long.groupBy("dimension", "segment").agg(
-        F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("avg_rating")
-    )
+def user_sums_stream(clean: DataFrame) -> DataFrame:
+    """Per-user ``_n, _s`` (count and total of ratings) of a clean stream.
+    Partial aggregation absorbs a hot user before the state shuffle."""
+    return segments.user_sums(clean)
 
 
 def start_movie_stats(ratings: DataFrame, paths: StreamPaths, available_now: bool = True) -> StreamingQuery:
@@ -139,8 +134,27 @@ def start_ratings_per_day(ratings: DataFrame, paths: StreamPaths, available_now:
 def start_avg_rating_summary(
     ratings: DataFrame, users: DataFrame, paths: StreamPaths, available_now: bool = True
 ) -> StreamingQuery:
-    result = avg_rating_summary_stream(clean_stream(ratings), cleaning.clean_dimension(users))
-    return _start_snapshot(result, paths, "avg_rating_summary", available_now)
+    """Mean rating per age group, gender and occupation against a static
+    users table.
+
+    The stream keeps per-user sums; each batch joins those user-sized rows
+    to the de-duplicated users table and rolls them up.  That join runs as
+    an ordinary batch job, with adaptive execution, and never sees a hot
+    user's individual ratings.
+    """
+    table = SnapshotTable(paths["avg_rating_summary"])
+    clean_users = cleaning.clean_dimension(users)
+
+    def publish(sums: DataFrame, batch_id: int) -> None:
+        table.write(segments.summarize_user_sums(sums, clean_users), batch_id)
+
+    writer = (
+        user_sums_stream(clean_stream(ratings))
+        .writeStream.outputMode("complete")
+        .option("checkpointLocation", paths["_checkpoint_avg_rating_summary"])
+        .foreachBatch(publish)
+    )
+    return apply_trigger(writer, available_now).start()
 
 
 TOP3_SCHEMA = "user_id bigint, movie_id bigint, rating int, rated_at bigint, rank int"

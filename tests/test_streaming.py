@@ -172,3 +172,26 @@ def test_snapshot_table_skips_replayed_batches(spark, scratch_dir):
     assert not table.write(spark.createDataFrame([(98,)], schema), 1)
     assert table.last_batch(spark) == 2
     assert [r.v for r in table.read(spark).collect()] == [12]
+
+
+def test_summary_stream_survives_restart(spark, scratch_dir):
+    from reelstats.schemas import USERS
+
+    # Made-up users, one of them twice with different attributes, one with a null gender.
+    users = spark.createDataFrame(
+        [(1, "F", 25, 3, "1"), (1, "F", 25, 3, "1"), (2, "M", 35, 4, "2"), (2, "M", 18, 4, "2"), (3, None, 25, 3, "3")],
+        USERS,
+    )
+    paths = _run_in_two_parts(
+        spark, scratch_dir, lambda s, p: _as_list(rating_streams.start_avg_rating_summary(s, users, p))
+    )
+    user_rows = {1: [("F", 25, 3)], 2: [("M", 35, 4), ("M", 18, 4)], 3: [(None, 25, 3)]}
+    groups = defaultdict(list)
+    for u, _, r, _ in _clean(ALL):
+        for gender, age, occupation in user_rows.get(u, []):
+            groups[("gender", gender)].append(r)
+            groups[("age", str(age))].append(r)
+            groups[("occupation", str(occupation))].append(r)
+    expected = [(d, s, len(v), sum(v) / len(v)) for (d, s), v in groups.items()]
+    result = SnapshotTable(paths["avg_rating_summary"]).read(spark)
+    assert_same_rows(spark_rows(result), expected, "summary")
