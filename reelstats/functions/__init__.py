@@ -3,7 +3,9 @@
 from reelstats.functions.columns import (
     as_segment,
     decode_line,
-    genre_list,
+    genre_pieces,
+    is_real_genre,
+    normalise_genre,
     release_year,
     strict_integer,
     utc_day,
@@ -13,7 +15,9 @@ from reelstats.functions.columns import (
 __all__ = [
     "as_segment",
     "decode_line",
-    "genre_list",
+    "genre_pieces",
+    "is_real_genre",
+    "normalise_genre",
     "release_year",
     "strict_integer",
     "utc_day",

@@ -52,11 +52,20 @@ def release_year(title: str | Column) -> Column:
     return F.when(year != "", year.cast("int"))
 
 
-def genre_list(genres: str | Column) -> Column:
-    """Split a pipe-joined genre list into trimmed, lower-cased names,
-    dropping empty pieces and the "no genres" marker."""
-    pieces = F.transform(F.split(_col(genres), r"\|"), lambda g: F.lower(F.trim(g)))
-    return F.filter(pieces, lambda g: (g != "") & (g != NO_GENRES))
+def genre_pieces(genres: str | Column) -> Column:
+    """The pieces of a pipe-joined genre list, as they are written."""
+    return F.split(_col(genres), r"\|")
+
+
+def normalise_genre(piece: str | Column) -> Column:
+    """A genre name trimmed of spaces and lower-cased."""
+    return F.lower(F.trim(_col(piece)))
+
+
+def is_real_genre(name: str | Column) -> Column:
+    """False for empty names and the "no genres" marker."""
+    n = _col(name)
+    return (n != "") & (n != NO_GENRES)
 
 
 def utc_day(epoch_seconds: str | Column) -> Column:

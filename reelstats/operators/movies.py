@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.functions.columns import genre_list, release_year, valid_rating
+from reelstats.functions.columns import genre_pieces, is_real_genre, normalise_genre, release_year, valid_rating
 from reelstats.operators.ranking import dense_rank_desc
 
 
@@ -96,11 +96,11 @@ def unknown_movie_ids(clean: DataFrame, movies: DataFrame) -> DataFrame:
 
 
 def movie_genres(movies: DataFrame) -> DataFrame:
-    """``movie_id, genre``: one row per movie and normalised genre name."""
-    return (
-        movies.select("movie_id", F.explode(genre_list("genres")).alias("genre"))
-        .distinct()
-    )
+    """``movie_id, genre``: one row per movie and normalised genre name
+    (trimmed, lower-cased; empty pieces and the "no genres" marker dropped)."""
+    pieces = movies.select("movie_id", F.explode(genre_pieces("genres")).alias("_piece"))
+    named = pieces.select("movie_id", normalise_genre("_piece").alias("genre"))
+    return named.where(is_real_genre("genre")).distinct()
 
 
 def _per_movie_sums(clean: DataFrame) -> DataFrame:
