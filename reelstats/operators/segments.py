@@ -16,7 +16,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.functions.columns import as_segment
 from reelstats.operators.ranking import top_k_per_group
 
 DIMENSIONS = ("age", "gender", "occupation")
