@@ -118,6 +118,7 @@ class MovieStatsStore:
 
 
 BUCKET = "_bucket"
+BEST_PAIR_SCHEMA = f"user_id bigint, movie_id bigint, rating int, rated_at bigint, {BUCKET} int"
 
 
 class BestPairTable:
@@ -138,8 +139,12 @@ class BestPairTable:
         best = self._bucketed(best_rating_per_pair(clean))
         self._by_bucket(best).write.mode("overwrite").partitionBy(BUCKET).parquet(self.path)
 
+    def _stored(self, spark: SparkSession) -> DataFrame:
+        # The declared schema also reads a table that has no bucket yet.
+        return spark.read.schema(BEST_PAIR_SCHEMA).parquet(self.path)
+
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path).drop(BUCKET)
+        return self._stored(spark).drop(BUCKET)
 
     def merge(self, spark: SparkSession, batch: DataFrame) -> None:
         """Upsert valid batch rows: per pair keep the best of the stored row
@@ -149,7 +154,7 @@ class BestPairTable:
         touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
         if not touched:
             return
-        stored = spark.read.parquet(self.path).where(F.col(BUCKET).isin(touched)).drop(BUCKET)
+        stored = self._stored(spark).where(F.col(BUCKET).isin(touched)).drop(BUCKET)
         merged = self._bucketed(best_rating_per_pair(stored.unionByName(incoming.drop(BUCKET))))
         # Materialise in the shared checkpoint folder before replacing the
         # buckets the merge reads from.
