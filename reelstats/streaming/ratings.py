@@ -62,13 +62,13 @@ class StreamPaths:
 
 
 def start_clean_ratings(
-    ratings: DataFrame, paths: StreamPaths, available_now: bool = True
+    ratings: DataFrame, paths: StreamPaths, available_now: bool = True, lateness: str = LATENESS_BOUND
 ) -> list[StreamingQuery]:
     """Append clean rows to ``paths['clean']`` and every rejected row, with
     its reason, to ``paths['quarantine']``.  Two queries, each with its own
     checkpoint; both sinks are exactly-once file sinks."""
     clean_q = apply_trigger(
-        clean_stream(ratings)
+        clean_stream(ratings, lateness)
         .writeStream.format("parquet")
         .option("path", paths["clean"])
         .option("checkpointLocation", paths["_checkpoint_clean"])
@@ -123,16 +123,25 @@ def user_sums_stream(clean: DataFrame) -> DataFrame:
     return segments.user_sums(clean)
 
 
-def start_movie_stats(ratings: DataFrame, paths: StreamPaths, available_now: bool = True) -> StreamingQuery:
-    return _start_snapshot(movie_stats_stream(clean_stream(ratings)), paths, "movie_stats", available_now)
+def start_movie_stats(
+    ratings: DataFrame, paths: StreamPaths, available_now: bool = True, lateness: str = LATENESS_BOUND
+) -> StreamingQuery:
+    return _start_snapshot(movie_stats_stream(clean_stream(ratings, lateness)), paths, "movie_stats", available_now)
 
 
-def start_ratings_per_day(ratings: DataFrame, paths: StreamPaths, available_now: bool = True) -> StreamingQuery:
-    return _start_snapshot(ratings_per_day_stream(clean_stream(ratings)), paths, "ratings_per_day", available_now)
+def start_ratings_per_day(
+    ratings: DataFrame, paths: StreamPaths, available_now: bool = True, lateness: str = LATENESS_BOUND
+) -> StreamingQuery:
+    result = ratings_per_day_stream(clean_stream(ratings, lateness))
+    return _start_snapshot(result, paths, "ratings_per_day", available_now)
 
 
 def start_avg_rating_summary(
-    ratings: DataFrame, users: DataFrame, paths: StreamPaths, available_now: bool = True
+    ratings: DataFrame,
+    users: DataFrame,
+    paths: StreamPaths,
+    available_now: bool = True,
+    lateness: str = LATENESS_BOUND,
 ) -> StreamingQuery:
     """Mean rating per age group, gender and occupation against a static
     users table.
@@ -149,7 +158,7 @@ def start_avg_rating_summary(
         table.write(segments.summarize_user_sums(sums, clean_users), batch_id)
 
     writer = (
-        user_sums_stream(clean_stream(ratings))
+        user_sums_stream(clean_stream(ratings, lateness))
         .writeStream.outputMode("complete")
         .option("checkpointLocation", paths["_checkpoint_avg_rating_summary"])
         .foreachBatch(publish)
