@@ -10,9 +10,9 @@ explicitly: their rows get one of ``spread`` salt values from a hash of the
 row, and their per-key row is repeated once per salt.  The threshold is an
 absolute row count (like adaptive execution's skew threshold), so hot keys
 are found from the per-key table inside the same plan, without a separate
-pass over the rows.  There are at most N / ``hot_rows`` hot keys for N rows
-(1,000 per billion rows by default), so their list is broadcast with a
-proven size bound.
+pass over the rows.  At most ``max_hot_keys`` of them (the largest) are
+salted, so the broadcast hot-key list has a fixed size bound; every other
+key takes the plain path, which gives the same rows.
 """
 
 from __future__ import annotations
@@ -31,6 +31,7 @@ def join_per_key(
     count_col: str,
     spread: int = 64,
     hot_rows: int = 1_000_000,
+    max_hot_keys: int = 10_000,
 ) -> DataFrame:
     """Inner join of ``rows`` with ``per_key`` on ``key``.
 
@@ -38,7 +39,12 @@ def join_per_key(
     ``rows`` with that key.  Salting changes only where rows are processed,
     never the result.
     """
-    hot = F.broadcast(per_key.where(F.col(count_col) > hot_rows).select(key, F.lit(spread).alias(_FANOUT)))
+    hot = F.broadcast(
+        per_key.where(F.col(count_col) > hot_rows)
+        .orderBy(F.col(count_col).desc())
+        .limit(max_hot_keys)
+        .select(key, F.lit(spread).alias(_FANOUT))
+    )
     row_columns = [F.col(f"`{c}`") for c in rows.columns]
     salted_rows = rows.join(hot, key, "left").withColumn(
         SALT,

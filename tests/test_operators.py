@@ -257,3 +257,15 @@ def test_salted_join_equals_plain_join(spark):
     a = spark_rows(activity.user_normalized_ratings(df, hot_rows=100))
     b = spark_rows(activity.user_normalized_ratings(df))
     assert_same_rows(a, b, "normalized ratings")
+
+
+def test_salted_join_with_more_hot_keys_than_salted(spark):
+    from reelstats.operators.skew import join_per_key
+
+    # Made-up rows where users 1 and 2 each hold a third of the ratings.
+    rows = [(i % 3 + 1 if i % 3 < 2 else i % 50 + 3, i % 40, i % 5 + 1, i) for i in range(3000)]
+    df = ratings(spark, rows)
+    per_user = df.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+    plain = spark_rows(df.join(per_user, "user_id"))
+    salted = join_per_key(df, per_user, "user_id", "n", spread=4, hot_rows=100, max_hot_keys=1)
+    assert_same_rows(spark_rows(salted.select("user_id", "movie_id", "rating", "rated_at", "n")), plain, "one salted")
