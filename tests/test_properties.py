@@ -12,6 +12,7 @@ from reelstats.operators import cleaning, movies, quality, ranking
 from reelstats.schemas import RATINGS
 from tests.compare import assert_same_rows, spark_rows
 
+
 def maybe(strategy):
     """A value of ``strategy`` or null."""
     return st.one_of(st.none(), strategy)
