@@ -36,7 +36,7 @@ def _text_field(index: int) -> str:
 def _lines_sql(prefix: str, fields: str) -> str:
     return f"""
 SELECT {fields} FROM (
-  SELECT string_split(decode(raw), '::') AS parts FROM dat_lines
+  SELECT line_id, string_split(decode(raw), '::') AS parts FROM dat_lines
   WHERE starts_with(file, '{prefix}') AND octet_length(raw) > 0)
 """
 
@@ -50,6 +50,18 @@ PARSE_RATING_LINES_SQL = _lines_sql(
     f"{_int_field(3, 'INTEGER')} AS rating, {_int_field(4, 'BIGINT')} AS rated_at",
 )
 
+_RATING_FIELDS = (
+    f"{_int_field(1, 'BIGINT')} AS user_id, {_int_field(2, 'BIGINT')} AS movie_id, "
+    f"{_int_field(3, 'INTEGER')} AS rating, {_int_field(4, 'BIGINT')} AS rated_at"
+)
+
+# Valid delivered rating lines with their line ids: all four fields parse
+# and the rating is 1..5.
+VALID_RATING_LINES_SQL = f"""
+SELECT * FROM ({_lines_sql("ratings", "line_id, " + _RATING_FIELDS)})
+WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND rated_at IS NOT NULL AND rating BETWEEN 1 AND 5
+"""
+
 PARSE_USER_LINES_SQL = _lines_sql(
     "users",
     f"{_int_field(1, 'BIGINT')} AS user_id, {_text_field(2)} AS gender, {_int_field(3, 'INTEGER')} AS age, "

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelstats.plans.inputs import CLEAN_CTES
+from reelstats.plans.line_reports import VALID_RATING_LINES_SQL
 from reelstats.plans.movie_reports import TOP_K_PER_USER_SQL
 from reelstats.plans.user_reports import AVG_RATING_SUMMARY_SQL
 from reelstats.sources.tables import read_table, stream_path, table_path
@@ -96,3 +97,5 @@ FROM clean_ratings WHERE rated_at IS NOT NULL GROUP BY 1
 STREAM_TOP3_PER_USER_SQL = TOP_K_PER_USER_SQL
 
 STREAM_AVG_RATING_SUMMARY_SQL = AVG_RATING_SUMMARY_SQL
+
+STREAM_RATING_LINES_SQL = VALID_RATING_LINES_SQL
