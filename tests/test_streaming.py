@@ -172,6 +172,10 @@ def test_snapshot_table_skips_replayed_batches(spark, scratch_dir):
     assert not table.write(spark.createDataFrame([(98,)], schema), 1)
     assert table.last_batch(spark) == 2
     assert [r.v for r in table.read(spark).collect()] == [12]
+    # a gap in batch ids still alternates slots, so a batch never overwrites what it reads
+    previous = table.read(spark)
+    assert table.write(previous.selectExpr("v + 1 AS v"), 4)
+    assert [r.v for r in table.read(spark).collect()] == [13]
 
 
 def test_summary_stream_survives_restart(spark, scratch_dir):
