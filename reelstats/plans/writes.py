@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,12 +25,17 @@ def dataset_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
 
 
 def write_datasets(tables: dict[str, DataFrame], out_dir: str, num_files: int | None = None) -> dict[str, str]:
-    """Write each table to ``out_dir/<name>``, replacing earlier contents."""
-    paths = {}
-    for name, df in tables.items():
-        path = os.path.join(out_dir, name)
-        write_parquet(df, path, num_files)
-        paths[name] = path
+    """Write each table to ``out_dir/<name>``, replacing earlier contents.
+
+    The writes are independent Spark jobs submitted from separate threads,
+    so the scheduler runs them side by side and small tables do not wait
+    for a large one.
+    """
+    paths = {name: os.path.join(out_dir, name) for name in tables}
+    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+        futures = [pool.submit(write_parquet, df, paths[name], num_files) for name, df in tables.items()]
+        for future in futures:
+            future.result()
     return paths
 
 
