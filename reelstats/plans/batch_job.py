@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import argparse
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,7 +63,11 @@ def run(
     """
     checkpoint_root(spark)
     parsed = {"movies": movies, "users": users, "ratings": ratings}
-    grouped = {name: quality.row_multiplicity(df).checkpoint(eager=True) for name, df in parsed.items()}
+    # The three groupings are independent jobs; submitted from separate
+    # threads they run side by side.
+    with ThreadPoolExecutor(max_workers=len(parsed)) as pool:
+        futures = {name: pool.submit(quality.row_multiplicity(df).checkpoint, True) for name, df in parsed.items()}
+        grouped = {name: future.result() for name, future in futures.items()}
     report = quality.quality_report_from_multiplicity(grouped)
     for row in report.collect():
         log.info("quality %s.%s: %d null, %d rows, %d duplicates", *row)
