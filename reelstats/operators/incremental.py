@@ -28,9 +28,13 @@ from reelstats.session import checkpoint_root
 STATE_SCHEMA = "movie_id bigint, n_ratings bigint, sum_rating bigint, max_rating int, min_rating int"
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def _read_or_none(reader, path: str) -> DataFrame | None:
+    """``reader.parquet(path)`` (a session or a DataFrameReader), or None if
+    the path does not exist."""
+    if isinstance(reader, SparkSession):
+        reader = reader.read
     try:
-        return spark.read.parquet(path)
+        return reader.parquet(path)
     except AnalysisException as exc:
         if exc.getCondition() == "PATH_NOT_FOUND":
             return None
@@ -140,8 +144,10 @@ class BestPairTable:
         self._by_bucket(best).write.mode("overwrite").partitionBy(BUCKET).parquet(self.path)
 
     def _stored(self, spark: SparkSession) -> DataFrame:
-        # The declared schema also reads a table that has no bucket yet.
-        return spark.read.schema(BEST_PAIR_SCHEMA).parquet(self.path)
+        # The declared schema also reads a table that has no bucket yet; a
+        # table that was never written reads as empty.
+        stored = _read_or_none(spark.read.schema(BEST_PAIR_SCHEMA), self.path)
+        return stored if stored is not None else spark.createDataFrame([], BEST_PAIR_SCHEMA)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self._stored(spark).drop(BUCKET)

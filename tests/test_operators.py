@@ -269,3 +269,11 @@ def test_salted_join_with_more_hot_keys_than_salted(spark):
     plain = spark_rows(df.join(per_user, "user_id"))
     salted = join_per_key(df, per_user, "user_id", "n", spread=4, hot_rows=100, max_hot_keys=1)
     assert_same_rows(spark_rows(salted.select("user_id", "movie_id", "rating", "rated_at", "n")), plain, "one salted")
+
+
+def test_merge_into_a_new_table(spark, scratch_dir):
+    from reelstats.operators.incremental import BestPairTable
+
+    table = BestPairTable(os.path.join(scratch_dir, "fresh"), buckets=4)
+    table.merge(spark, ratings(spark, [(1, 1, 3, 10), (1, 1, 4, 20)]))
+    assert spark_rows(table.read(spark)) == [(1, 1, 4, 20)]
