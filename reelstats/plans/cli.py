@@ -21,7 +21,18 @@ from reelstats.sources.sinks import write_parquet
 
 log = logging.getLogger(__name__)
 
-_NOT_REPORTS = {"main", "run", "run_from_files", "run_from_lines", "split_by_time", "raw", "raw_tables", "dataset_counts", "write_datasets"}
+_NOT_REPORTS = {
+    "main",
+    "run",
+    "run_from_files",
+    "run_from_lines",
+    "split_by_time",
+    "complete_clean_ratings",
+    "raw",
+    "raw_tables",
+    "dataset_counts",
+    "write_datasets",
+}
 
 
 def available_reports() -> dict:

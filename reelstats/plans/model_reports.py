@@ -20,7 +20,8 @@ BIAS_REG = 10.0
 POPULARITY_HALF_LIFE_DAYS = 90.0
 
 
-def _complete_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+def complete_clean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean ratings with a user, a movie and a time: the rows the models use."""
     clean = inputs.clean_ratings(spark, data_dir)
     return clean.where(
         F.col("user_id").isNotNull() & F.col("movie_id").isNotNull() & F.col("rated_at").isNotNull()
@@ -44,12 +45,12 @@ def rating_biases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_ratings_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions of the bias model, trained on earlier ratings, for later ones."""
-    train, test = split_by_time(_complete_clean(spark, data_dir))
+    train, test = split_by_time(complete_clean_ratings(spark, data_dir))
     model = biases.fit_biases(train, reg=BIAS_REG)
     return biases.predict(test, model).select("user_id", "movie_id", "rating", "rated_at", "prediction")
 
 
 def recommend_top10_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten unseen movies per training user, by recency-weighted training popularity."""
-    train, _ = split_by_time(_complete_clean(spark, data_dir))
+    train, _ = split_by_time(complete_clean_ratings(spark, data_dir))
     return recommend.recommend_unseen(train, recommend.popularity_scores(train, POPULARITY_HALF_LIFE_DAYS), 10)

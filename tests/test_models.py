@@ -55,7 +55,7 @@ def test_biases_skip_rows_without_ids(spark):
 def test_prediction_beats_the_movie_mean(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.01")
     predicted = model_reports.predict_ratings_holdout(spark, data_dir)
-    train, test = model_reports.split_by_time(model_reports._complete_clean(spark, data_dir))
+    train, test = model_reports.split_by_time(model_reports.complete_clean_ratings(spark, data_dir))
     assert predicted.count() == test.count()
     rmse = predicted.select(F.sqrt(F.avg((F.col("rating") - F.col("prediction")) ** 2))).first()[0]
     means = train.groupBy("movie_id").agg(F.avg("rating").alias("m"))
@@ -73,7 +73,7 @@ def test_global_row_number_is_dense_and_ordered(spark):
 def test_recommendations_are_unseen_and_meet_the_popularity_bar(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.001")
     rec = model_reports.recommend_top10_per_user(spark, data_dir).toPandas()
-    train, test = model_reports.split_by_time(model_reports._complete_clean(spark, data_dir))
+    train, test = model_reports.split_by_time(model_reports.complete_clean_ratings(spark, data_dir))
     train_pd = train.toPandas()
     seen = train_pd.groupby("user_id").movie_id.apply(set).to_dict()
     movies_in_train = set(train_pd.movie_id)
@@ -97,7 +97,7 @@ def test_recommendations_are_unseen_and_meet_the_popularity_bar(spark, data_root
 
 
 def test_recommendations_do_not_depend_on_the_join_strategy(spark, sf_small):
-    train, _ = model_reports.split_by_time(model_reports._complete_clean(spark, sf_small))
+    train, _ = model_reports.split_by_time(model_reports.complete_clean_ratings(spark, sf_small))
     scores = recommend.popularity_scores(train)
     broadcast = sorted(tuple(r) for r in recommend.recommend_unseen(train, scores, 10).collect())
     previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
