@@ -48,12 +48,16 @@ def clean_stream(ratings: DataFrame, lateness: str = LATENESS_BOUND) -> DataFram
 
 
 def apply_trigger(writer, available_now: bool):
+    """Process what is there and stop (``availableNow``), or keep running
+    with a micro-batch every ten seconds."""
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
 
 
 @dataclass
 class StreamPaths:
-    """Folders of one streaming job: results and checkpoints."""
+    """Folders of one streaming job under ``root``: ``paths["clean"]`` and
+    similar names hold results, ``paths["_checkpoint_<name>"]`` the query
+    checkpoints.  Reusing the same root resumes the job where it stopped."""
 
     root: str
 
