@@ -127,3 +127,24 @@ def gram_hashes(words: np.ndarray, size: int, seed: int = 0) -> np.ndarray:
         total += words[i : i + n] * np.uint64(factor)
         factor = factor * (0xC2B2AE3D27D4EB4F + 2 * seed) % (1 << 64)
     return mix(total, seed)
+
+
+def rolling(x: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
+    """``pick`` (minimum or maximum) over each ``width`` neighbours."""
+    span = 1
+    while 2 * span <= width:
+        x = pick(x[:-span], x[span:])
+        span *= 2
+    rest = width - span
+    return pick(x[: len(x) - rest], x[rest:]) if rest else x
+
+
+def picked(grams: np.ndarray, lowest: np.ndarray, inside: np.ndarray) -> np.ndarray:
+    """Whether each of the odd hashes ``grams`` is the lowest of a window.
+
+    ``lowest`` has the lowest of each window's grams, and ``inside`` tells
+    which windows count.
+    """
+    width = len(grams) - len(lowest) + 1
+    edge = np.zeros(width - 1, np.uint64)
+    return rolling(np.concatenate([edge, np.where(inside, lowest, 0), edge]), width, np.maximum) == grams
