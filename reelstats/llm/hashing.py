@@ -29,7 +29,7 @@ _FOLDED_VALUES = _BYTE_VALUES.copy()
 _FOLDED_VALUES[65:91] = _BYTE_VALUES[97:123]
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=6)
 def _powers(size: int, base: int) -> np.ndarray:
     out = np.full(size, base, np.uint64)
     out[0] = 1
