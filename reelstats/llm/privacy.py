@@ -193,6 +193,10 @@ def replace_personal_data(documents: DataFrame) -> DataFrame:
     return joined.select(*(changed.alias(c) if c == "text" else documents[c] for c in documents.columns))
 
 
+def _number_of(kind: str) -> Column:
+    return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+
+
 def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
@@ -200,6 +204,6 @@ def _listed(spans: Column) -> Column:
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every document: counts by kind, a digest of the pattern matches, and all spans."""
     found = find_personal_data(read_table(spark, data_dir, "documents"))
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS]
+    counts = [_number_of(kind).alias(f"n_{kind}") for kind in KINDS]
     base = F.filter("spans", lambda s: s["kind"] != TERM)
     return found.select("doc_id", *counts, F.sha2(_listed(base), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
