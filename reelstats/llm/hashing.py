@@ -20,7 +20,7 @@ WHITE_SPACE[[32, 9, 10, 11, 12, 13]] = True
 NOT_ALPHANUMERIC = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 #: Bytes hashed in one step; longer texts are cut at white space.
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 18
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)

@@ -31,7 +31,7 @@ GRAM = 32
 FREQUENT = 5_000
 
 #: Texts that a task looks at together, and texts for each index, in bytes.
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 8 << 20
 INDEX_BYTES = 1 << 20
 
 

@@ -26,7 +26,7 @@ WINDOW = 13
 GRAM = 5
 
 #: Texts that are looked at together in a task, and that the last step cuts together, in bytes.
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 8 << 20
 
 
 def _lowest_grams(words: np.ndarray, starts: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
