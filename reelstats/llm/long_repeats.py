@@ -28,11 +28,11 @@ LENGTH = 400
 GRAM = 32
 
 #: A gram picked so often is frequent.
-FREQUENT = 5_000
+FREQUENT = 300
 
 #: Texts that a task looks at together, and texts for each index, in bytes.
 CHUNK_BYTES = 8 << 20
-INDEX_BYTES = 1 << 20
+INDEX_BYTES = 1 << 19
 
 
 def _windows(texts: list[bytes], length: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
