@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from reelstats.llm import hashing
 from reelstats.llm.components import connected_components
 from reelstats.llm.sketch import RepeatSketch, sketch_repeats, text_bytes
-from reelstats.llm.tables import read_table, stored
+from reelstats.llm.tables import read_table, stored, texts_of
 
 SHINGLE = 4
 PERCENT = 85
@@ -149,7 +149,7 @@ def link_documents(documents: DataFrame, shingle: int = SHINGLE, percent: int =
     text without words, a null one, or a row without a doc_id links with
     nothing. Rows that share a doc_id count as one document.
     """
-    docs = documents.select(F.col("doc_id").cast("long"), "text")
+    docs = texts_of(documents)
     sketch = sketch_repeats(docs, lambda batch: _sketched(batch, shingle, percent), text_bytes(docs) // 20, (2, FREQUENT))
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from reelstats.llm import hashing
 from reelstats.llm.run_index import matching_statistics
 from reelstats.llm.sketch import RepeatSketch, sketch_repeats, text_bytes
-from reelstats.llm.tables import read_table
+from reelstats.llm.tables import read_table, texts_of
 from reelstats.llm.windows import COLUMNS, PLACES, Marks, by_bucket, deal_windows, ends_of_runs, in_chunks, planes, repeated_windows, text_tags, unpacked, values
 
 LENGTH = 400
@@ -31,7 +31,7 @@ GRAM = 32
 FREQUENT = 300
 
 #: Texts that a task looks at together, and texts for each index, in bytes.
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 4 << 20
 INDEX_BYTES = 1 << 19
 
 
@@ -174,7 +174,7 @@ def remove_long_repeats(documents: DataFrame, length: int = LENGTH, frequent: in
     their windows compared by hash. A row without a doc_id stays whole and takes nothing
     from others.
     """
-    docs = documents.select(F.col("doc_id").cast("long"), "text")
+    docs = texts_of(documents)
     total = text_bytes(docs)
     sketch = sketch_repeats(docs, lambda batch: _sketched(batch, length), total // 100, (2, frequent))
     slots = buckets = max(8, total // CHUNK_BYTES + 1)

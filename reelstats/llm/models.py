@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.llm import hashing
+from reelstats.llm.tables import texts_of
 
 
 def fold_of(doc_id: Column, folds: int) -> Column:
@@ -35,7 +36,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, learnab
         .where("label = other")
     )
     chosen = agreed.select("doc_id", "label").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-    return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")
+    return texts_of(documents).join(F.broadcast(chosen), "doc_id").select("text", "label")
 
 
 def fit_in_one_task(sample: DataFrame, fit: Callable[[Sequence[str | None], np.ndarray], object]) -> object:

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.llm.tables import read_table, stored
+from reelstats.llm.tables import read_table, stored, texts_of
 
 SEQUENCE_LENGTH = 2048
 
@@ -69,7 +69,7 @@ def token_pieces(documents: DataFrame, tokenizer_dir: str, length: int = SEQUENC
             yield pd.DataFrame(out, columns=names).astype({"doc_id": "Int64"})
 
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<long>" * with_ids
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInPandas(cut, schema)
+    return texts_of(documents).mapInPandas(cut, schema)
 
 
 def fewest_sequences(lengths: np.ndarray, most: int) -> int:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from reelstats.llm import hashing
 from reelstats.llm.sketch import RepeatSketch, sketch_repeats, text_bytes
-from reelstats.llm.tables import read_table
+from reelstats.llm.tables import read_table, texts_of
 from reelstats.llm.windows import PLACES, Marks, deal_windows, in_chunks, repeated_windows, text_tags
 
 WINDOW = 13
@@ -85,7 +85,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW) -> Data
     space; a null text has none. A row without a doc_id stays whole and takes
     nothing from others. Rows that share a doc_id don't take from each other.
     """
-    docs = documents.select(F.col("doc_id").cast("long"), "text")
+    docs = texts_of(documents)
     size = text_bytes(docs)
     sketch = sketch_repeats(docs, lambda batch: _sketched(batch, window), size // 25)
     slots = buckets = max(8, size // CHUNK_BYTES + 1)

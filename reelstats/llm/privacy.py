@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelstats.llm.tables import read_table, stored
+from reelstats.llm.tables import read_table, stored, texts_of
 
 KINDS = ("email", "ip", "card", "phone")
 TERM = "term"
@@ -151,6 +151,7 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     end exclusive, and they come by kind and start. ``text_key`` is the
     text's xxhash64. Other columns are ignored.
     """
+    documents = texts_of(documents)
     # One search serves the statistics and the result.
     searched = stored(
         documents.select("doc_id", F.xxhash64("text").alias("text_key"), F.monotonically_increasing_id().alias("row"), _search("text").alias("found"))
