@@ -95,6 +95,8 @@ def _stretches(docs: pd.DataFrame, sketch: RepeatSketch, length: int, slots: int
     if len(windows[0]):
         yield from (part.assign(text=None) for part in deal_windows(ids, tags, windows, length, slots, False))
     columns = [np.concatenate(x) for x in zip(*pieces, strict=True)]
+    # The lowest hashes are all small; mixed again they spread over the indexes.
+    columns[0] = hashing.mix(columns[0], 3)
     order = np.lexsort(columns[1::-1])
     gram, content, text, place, size, again = (x[order] for x in columns)
     first = np.flatnonzero(np.diff(content, prepend=~content[:1]) | (np.diff(gram, prepend=~gram[:1])))
