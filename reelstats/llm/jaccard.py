@@ -10,6 +10,7 @@ compared exactly.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,10 +27,10 @@ SHINGLE = 4
 PERCENT = 85
 
 #: Shingles seen so often come last in the order, so that they seldom bring documents together.
-FREQUENT = 200
+FREQUENT = 20
 
 #: Documents that a task compares, on average.
-GROUP = 3_000
+GROUP = 1_000
 
 #: Bits of a signature, and nodes below a node of the tree.
 SIGNATURE_BITS = 1 << 14
@@ -55,17 +56,16 @@ def _prefix_length(size: int, percent: int) -> int:
     return size - -(-size * percent // 100) + 1 if size else 0
 
 
-def _sketched(batch: pd.DataFrame, size: int, percent: int) -> Iterator[np.ndarray]:
+def _lowest(batch: pd.DataFrame, size: int, percent: int) -> Iterator[np.ndarray]:
+    """Twice the prefix of each text in the order of hashes alone."""
     for shingles in shingle_sets(hashing.encode(batch["text"]), size):
-        # Twice the prefix, as frequent shingles will make room for later ones.
         yield shingles[: 2 * _prefix_length(len(shingles), percent)]
 
 
-def _prefix(shingles: np.ndarray, sketch: RepeatSketch, percent: int) -> np.ndarray:
-    """The first shingles in the order (seldom ones first, then by hash) that other documents may have too."""
-    length = _prefix_length(len(shingles), percent)
-    order = np.argsort(sketch.may_repeat(shingles, FREQUENT), kind="stable")[:length]
-    return shingles[order][sketch.may_repeat(shingles[order])]
+def _prefix(shingles: np.ndarray, common: RepeatSketch, percent: int) -> np.ndarray:
+    """The first shingles in the order that puts ``common`` ones last, and else goes by hash."""
+    order = np.argsort(common.may_repeat(shingles, FREQUENT), kind="stable")
+    return shingles[order[: _prefix_length(len(shingles), percent)]]
 
 
 class SignatureTree:
@@ -111,13 +111,13 @@ class SignatureTree:
         return fits & ((100 + percent) * most >= percent * (low[a] + low[b]))
 
 
-def _links(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
+def _links(rows: pd.DataFrame, shingle: int, percent: int) -> pd.DataFrame:
     """Links that connect all documents of a group that agree, over others if need be.
 
     Documents that links connect already, or that ``part`` says are, need no link of their own.
     """
-    rows = rows.drop_duplicates("rep").sort_values(["leader", "rep"], ignore_index=True)
-    sets = [np.frombuffer(s, np.uint64) for s in rows["shingles"]]
+    rows = rows.drop_duplicates(["rep", "text_key"]).sort_values(["leader", "rep", "text_key"], ignore_index=True)
+    sets = shingle_sets(hashing.encode(rows["text"]), shingle)
     reps, above = rows["rep"].to_numpy(), list(range(len(rows)))
 
     def root(i: int) -> int:
@@ -150,43 +150,59 @@ def link_documents(documents: DataFrame, shingle: int = SHINGLE, percent: int =
     nothing. Rows that share a doc_id count as one document.
     """
     docs = texts_of(documents)
-    sketch = sketch_repeats(docs, lambda batch: _sketched(batch, shingle, percent), text_bytes(docs) // 20, (2, FREQUENT))
+    expected = text_bytes(docs) // 20
+    # Any order will do if all texts are read in the same; this one keeps shared phrases out of the prefixes.
+    common = sketch_repeats(docs, lambda batch: _lowest(batch, shingle, percent), expected, (FREQUENT,))
+
+    def prefixes(batch: pd.DataFrame) -> Iterator[np.ndarray]:
+        for shingles in shingle_sets(hashing.encode(batch["text"]), shingle):
+            yield _prefix(shingles, common, percent)
+
+    sketch = sketch_repeats(docs, prefixes, expected)
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
-            for doc_id, shingles in zip(batch["doc_id"], shingle_sets(hashing.encode(batch["text"]), shingle), strict=True):
-                prefix = _prefix(shingles, sketch, percent).view(np.int64)
+            sets = shingle_sets(hashing.encode(batch["text"]), shingle)
+            for doc_id, text_key, shingles in zip(batch["doc_id"], batch["text_key"], sets, strict=True):
+                prefix = _prefix(shingles, common, percent)
+                prefix = prefix[sketch.may_repeat(prefix)].view(np.int64)
                 keys = [int(hashing.mix(shingles, seed).sum(dtype=np.uint64).view(np.int64)) for seed in (1, 2)]
-                out.append((doc_id, len(shingles), *keys, prefix, shingles.tobytes() if len(prefix) else None))
-            yield pd.DataFrame(out, columns=["doc_id", "n_shingles", "k1", "k2", "prefix", "shingles"]).astype({"doc_id": "Int64"})
+                out.append((doc_id, text_key, len(shingles), *keys, prefix))
+            yield pd.DataFrame(out, columns=["doc_id", "text_key", "n_shingles", "k1", "k2", "prefix"]).astype({"doc_id": "Int64"})
 
-    described = docs.mapInPandas(describe, "doc_id long, n_shingles long, k1 long, k2 long, prefix array<long>, shingles binary")
+    docs = docs.withColumn("text_key", F.xxhash64("text"))
+    described = docs.mapInPandas(describe, "doc_id long, text_key long, n_shingles long, k1 long, k2 long, prefix array<long>")
     described = stored(described, "shingle-sets")
     # Equal sets are compared once, under their smallest doc_id.
     linkable = described.where("doc_id is not null and n_shingles > 0")
-    classes = linkable.where("shingles is not null").groupBy("k1", "k2").agg(F.min(F.struct("doc_id", "prefix")).alias("first"))
-    tokens = stored(classes.select(F.col("first.doc_id").alias("rep"), F.explode("first.prefix").alias("token")), "shingle-prefixes")
-    leaders = tokens.groupBy("token").agg(F.min("rep").alias("leader"), F.count("*").alias("n")).where("n > 1").select("token", "leader")
-    members = stored(tokens.join(leaders, "token").select("rep", "leader").distinct(), "shingle-groups")
-
-    # Whoever shares a shingle of the prefix shares its leader. Large groups are split, each part with the leader.
+    classes = linkable.where(F.size("prefix") > 0).groupBy("k1", "k2").agg(F.min(F.struct("doc_id", "text_key", "prefix", "n_shingles")).alias("first"))
+    # Sizes fall into bands so wide that sets which agree lie in the same one or in neighbours.
+    # Each set enters its own band and the next, which brings both together.
+    band = F.floor(F.log("first.n_shingles") / (1.001 * math.log(100 / percent)))
+    tokens = classes.select(F.col("first.doc_id").alias("rep"), "first.text_key", F.explode("first.prefix").alias("token"), F.array(band, band + 1).alias("bands"))
+    tokens = stored(tokens.select("rep", "text_key", "token", F.explode("bands").alias("band")), "shingle-prefixes")
+    leaders = tokens.groupBy("token", "band").agg(F.min("rep").alias("leader"), F.count("*").alias("n")).where("n > 1").drop("n")
+    members = stored(tokens.join(leaders, ["token", "band"]).select("rep", "text_key", "leader").distinct(), "shingle-groups")
+
+    # Whoever shares a shingle of the prefix and a band shares a leader. Large groups are split, each part with the leader.
     crowds = members.groupBy("leader").agg(F.count("*").alias("n")).where(F.col("n") > GROUP).select("leader", F.ceil(F.col("n") / GROUP).alias("parts"))
     crowds = stored(crowds, "shingle-crowds")
     groups = F.lit(max(1, members.count() // GROUP))
     every_part = F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)
     part_of = F.array(F.pmod(F.xxhash64("rep"), F.col("parts")))
-    sets = linkable.where("shingles is not null").select(F.col("doc_id").alias("rep"), "shingles")
+    texts = docs.withColumnRenamed("doc_id", "rep")
 
     def compared(rows: DataFrame, *more: str) -> DataFrame:
-        dealt = rows.groupBy("rep", "group", *more).agg(F.min("leader").alias("leader"))
-        columns = "a long, b long"
-        return stored(dealt.join(sets, "rep").groupBy("group").applyInPandas(lambda part: _links(part, percent), columns), "shingle-links")
+        # Texts travel lighter than their shingles, which are made again where they are compared.
+        dealt = rows.groupBy("rep", "text_key", "group", *more).agg(F.min("leader").alias("leader"))
+        grouped = dealt.join(texts, ["rep", "text_key"]).groupBy("group")
+        return stored(grouped.applyInPandas(lambda part: _links(part, shingle, percent), "a long, b long"), "shingle-links")
 
     in_crowd = members.join(crowds, "leader").withColumn("at", F.explode(F.when(F.col("rep") == F.col("leader"), every_part).otherwise(part_of)))
     in_crowd = in_crowd.withColumn("group", -1 - F.abs(F.xxhash64("leader", "at") / 2).cast("long"))
     alone = members.join(crowds, "leader", "left_anti").withColumn("group", F.pmod(F.xxhash64("leader"), groups))
-    links = compared(alone.select("rep", "leader", "group").union(in_crowd.select("rep", "leader", "group")))
+    links = compared(alone.select("rep", "text_key", "leader", "group").union(in_crowd.select("rep", "text_key", "leader", "group")))
     components = connected_components(links)
     if not crowds.isEmpty():
         # In a split group, most belong to one component by now. Only the others still have to meet every part.
@@ -195,7 +211,7 @@ def link_documents(documents: DataFrame, shingle: int = SHINGLE, percent: int =
         largest = known.groupBy("leader", "part").count().groupBy("leader").agg(F.max_by("part", F.struct("count", "part")).alias("largest"))
         rest = known.join(largest, "leader").withColumn("at", F.explode(F.when(F.col("part") == F.col("largest"), part_of).otherwise(every_part)))
         rest = rest.withColumn("group", F.xxhash64("leader", "at"))
-        more = compared(rest.select("rep", "leader", "group", "part"), "part")
+        more = compared(rest.select("rep", "text_key", "leader", "group", "part"), "part")
         components = connected_components(links.union(more))
 
     firsts = linkable.groupBy("k1", "k2").agg(F.min("doc_id").alias("rep"))
