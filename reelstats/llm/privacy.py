@@ -38,6 +38,7 @@ _PHONE_START = re.compile(r"\+[0-9]")
 _PHONE_REST = re.compile(r"[ ().0-9-]*+")
 _DIGITS = re.compile(r"[0-9]")
 _WORD = re.compile(r"\S+")
+_PUNCTUATION = ".,;:!?\"'()[]{}<>|*#$%&-+"
 
 
 def _emails(text: str) -> list[tuple[int, int]]:
@@ -96,7 +97,7 @@ def _near(text: str, values: list[tuple[str, int, int]]) -> list[tuple[str, str,
         words += [(m[0], end + m.start()) for m in _WORD.finditer(after)][:NEARBY]
         surroundings = hash(tuple(len(w) * 1000003 + sum(map(ord, w)) * 31 + ord(w[0]) for w, _ in words))
         for word, place in words:
-            core = word.strip(".,;:!?\"'()[]{}<>|*#$%&-+")
+            core = word.strip(_PUNCTUATION)
             place += word.find(core)
             if len(core) > 2 and core[0].isalpha() and not any(s < place + len(core) and place < e for s, e in taken):
                 out.append((text[start:end], core.lower(), place, place + len(core), surroundings))
@@ -114,12 +115,11 @@ def _search(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"values": values, "near": [_near(t, v) if v else [] for t, v in zip(texts, values, strict=True)]})
 
 
-def revealing_terms(near: DataFrame, words: DataFrame) -> DataFrame:
+def revealing_terms(near: DataFrame, documents: DataFrame) -> DataFrame:
     """Columns value and word: words that disclose a value they stand beside.
 
     ``near`` has value, word and surroundings, a row for each time a word
-    stands beside a value; ``words`` has a row with word for each word of the
-    corpus.
+    stands beside a value in ``documents``.
     """
     together = (
         near.groupBy("value", "word")
@@ -129,7 +129,9 @@ def revealing_terms(near: DataFrame, words: DataFrame) -> DataFrame:
     together = stored(together, "revealing-candidates")
     if together.isEmpty():
         return together.select("value", "word")
-    total = words.count()
+    total = documents.agg(F.coalesce(F.sum(F.size(F.split("text", " "))), F.lit(0)) + 1).first()[0]
+    plain = F.lower(F.translate("text", _PUNCTUATION + "\n\t\r", " " * (len(_PUNCTUATION) + 3)))
+    words = documents.select(F.explode(F.split(plain, " ")).alias("word"))
     wanted = words.join(together.select("word").distinct(), "word").groupBy("word").agg(F.count("*").alias("of_word"))
     of_value = near.join(together.select("value").distinct(), "value").groupBy("value").agg(F.count("*").alias("of_value"))
     rated = together.join(wanted, "word").join(of_value, "value")
@@ -138,11 +140,6 @@ def revealing_terms(near: DataFrame, words: DataFrame) -> DataFrame:
     return rated.where((information > 0) & (shared >= DISCLOSURE * information)).select("value", "word")
 
 
-def _corpus_words(documents: DataFrame) -> DataFrame:
-    plain = F.regexp_replace(F.lower("text"), r"(?U)[^\p{L}\p{N}\s]+(?=\s|$)|(?<=^|\s)[^\p{L}\p{N}\s]+", "")
-    return documents.select(F.explode(F.split(plain, r"\s+")).alias("word")).where("word != ''")
-
-
 def find_personal_data(documents: DataFrame) -> DataFrame:
     """Columns doc_id, text_key and spans: all that has to be replaced in each text.
 
@@ -159,7 +156,7 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
         "personal-data",
     )
     near = searched.select("row", F.explode("near").alias("at")).select("row", "at.*")
-    terms = near.join(revealing_terms(near, _corpus_words(documents)), ["value", "word"])
+    terms = near.join(revealing_terms(near, documents), ["value", "word"])
     terms = terms.groupBy("row").agg(F.sort_array(F.collect_set(F.struct(F.lit(TERM).alias("kind"), "start", "end"))).alias("terms"))
     return searched.join(terms, "row", "left").select(
         "doc_id", "text_key", F.concat("values", F.coalesce("terms", F.array().cast(_SPANS))).alias("spans")
