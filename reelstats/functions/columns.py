@@ -77,10 +77,3 @@ def utc_day(epoch_seconds: str | Column) -> Column:
 
 # Epoch seconds whose microseconds still fit in a timestamp.
 _MAX_TIMESTAMP_SECONDS = 9_000_000_000_000
-
-
-def event_time(epoch_seconds: str | Column) -> Column:
-    """Epoch seconds as a timestamp; null (rather than an overflow error)
-    for values a timestamp cannot hold."""
-    secs = _col(epoch_seconds)
-    return F.when(F.abs(secs) < F.lit(_MAX_TIMESTAMP_SECONDS), F.timestamp_seconds(secs))

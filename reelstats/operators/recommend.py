@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstats.operators.ranking import top_k_per_group
+from reelstats.session import checkpoint_root
 
 
 def global_row_number(df: DataFrame, order: list[Column], col: str = "rank") -> DataFrame:
@@ -25,8 +26,7 @@ def global_row_number(df: DataFrame, order: list[Column], col: str = "rank") ->
     so the position needs no further shuffle.  A table of per-partition
     counts (one row per partition) gives each partition its offset.
     """
-    # An explicit partition count keeps adaptive execution from coalescing the
-    # range partitions differently in the two branches that read them.
+    checkpoint_root(df.sparkSession)
     n_parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     part = F.spark_partition_id().cast("long")
     local = (
@@ -34,6 +34,8 @@ def global_row_number(df: DataFrame, order: list[Column], col: str = "rank") ->
         .sortWithinPartitions(*order)
         .withColumn("_part", part)
         .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.col("_part"), 33) + 1)
+        # Counts and rows must come from the same partitions, so these are made once.
+        .checkpoint()
     )
     counts = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(

@@ -1,7 +1,6 @@
 """Approximate reports backed by Spark's built-in sketches.
 
-``approx_count_distinct`` (HyperLogLog++) and ``percentile_approx``
-(Greenwald-Khanna) keep a bounded buffer per group and merge partial
+``percentile_approx`` (Greenwald-Khanna) and similar functions keep a bounded buffer per group and merge partial
 buffers after the shuffle, so a movie with a large share of the ratings
 costs the same as any other.
 """
@@ -11,25 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketch: 2% keeps 4096
-# registers per group, well inside a 5% error for almost every movie.
-DISTINCT_RSD = 0.02
 # Percentile accuracy: rank error at most 1/accuracy of the group size.
 PERCENTILE_ACCURACY = 10_000
 
 
-def approx_distinct_raters(clean: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """``movie_id, n_ratings, est_users``."""
-    return (
-        clean.where(F.col("movie_id").isNotNull())
-        .groupBy("movie_id")
-        .agg(
-            F.count(F.lit(1)).alias("n_ratings"),
-            F.approx_count_distinct("user_id", rsd).alias("est_users"),
-        )
-    )
-
-
 def approx_median_rating(clean: DataFrame, accuracy: int = PERCENTILE_ACCURACY) -> DataFrame:
     """``movie_id, n_ratings, median_rating`` (a rating value of the movie)."""
     return (

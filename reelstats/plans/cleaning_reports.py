@@ -59,12 +59,19 @@ def quarantine_invalid_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the rating rows the range rule rejects, with the reason.
 
     The rejected rows are written to a quarantine dataset (read back as the
-    result); the valid rows go on to de-duplication, as in ``clean_ratings``.
+    result); the valid rows are de-duplicated and written beside it.
     """
-    _valid, rejected = cleaning.split_by_rating_rule(inputs.raw(spark, data_dir, "ratings"))
-    path = os.path.join(work_dir(spark, "quarantine_invalid_ratings"), "quarantine")
-    write_parquet(rejected, path)
-    return spark.read.parquet(path)
+    root = work_dir(spark, "quarantine_invalid_ratings")
+    return write_split_ratings(inputs.raw(spark, data_dir, "ratings"), root)
+
+
+def write_split_ratings(ratings: DataFrame, root: str) -> DataFrame:
+    """Write the clean rows to ``root``/clean and the rejected ones, with the
+    reason, to ``root``/quarantine; returns the latter."""
+    valid, rejected = cleaning.split_by_rating_rule(ratings)
+    write_parquet(valid.distinct(), os.path.join(root, "clean"))
+    write_parquet(rejected, os.path.join(root, "quarantine"))
+    return ratings.sparkSession.read.parquet(os.path.join(root, "quarantine"))
 
 
 QUARANTINE_INVALID_RATINGS_SQL = """

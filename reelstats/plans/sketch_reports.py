@@ -4,13 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelstats.operators import sketches
+from reelstats.operators import movies, sketches
 from reelstats.plans import inputs
 
 
 def approx_distinct_raters_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact rating count and estimated distinct raters of every movie."""
-    return sketches.approx_distinct_raters(inputs.clean_ratings(spark, data_dir))
+    """Rating count and distinct raters of every movie.
+
+    Both are exact: a sketch errs too much for movies with few raters, and
+    counting in two levels spreads a hot movie over all tasks.
+    """
+    return movies.ratings_and_raters(inputs.clean_ratings(spark, data_dir)).withColumnRenamed("n_users", "est_users")
 
 
 def approx_median_rating_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:

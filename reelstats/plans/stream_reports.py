@@ -19,6 +19,7 @@ from reelstats.session import work_dir
 from reelstats.streaming import lines as line_streams
 from reelstats.streaming import ratings as rating_streams
 from reelstats.streaming.ratings import StreamPaths
+from reelstats.streaming.seen import SeenRatings
 from reelstats.streaming.snapshots import SnapshotTable
 
 
@@ -37,7 +38,7 @@ def stream_clean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean ratings ingested as a stream, rejected rows quarantined."""
     paths = StreamPaths(work_dir(spark, "stream_clean_ratings"))
     _wait(rating_streams.start_clean_ratings(_ratings(spark, data_dir), paths))
-    return spark.read.parquet(paths["clean"])
+    return SeenRatings(paths["clean"]).read(spark)
 
 
 def stream_movie_stats(spark: SparkSession, data_dir: str) -> DataFrame:

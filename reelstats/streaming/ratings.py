@@ -1,33 +1,26 @@
 """Streaming cleaning and reports over a stream of ratings rows.
 
-Clean ratings are the distinct rows with a rating of 1..5.  Streaming
-de-duplication keeps one state entry per distinct row; a watermark on
-``rated_at`` lets Spark drop entries once the stream has moved on by more
-than the lateness bound, so the state holds roughly one lateness window of
-rows instead of the whole history.  A copy that arrives after its entry was
-dropped is older than the watermark and is discarded as late, which is right
-for a copy; rows are only lost if they arrive later than the bound, so the
-bound must exceed the lateness of the data (30 days for this data set).
-Rows without a time never expire.
+Clean ratings are the distinct rows with a rating of 1..5.  Each job stores
+the distinct rows it has seen (see ``seen``) and folds only new ones into its
+result, so rows count once in any order and however late they arrive.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelstats.functions.columns import event_time, utc_day, valid_rating
+from reelstats.functions.columns import utc_day, valid_rating
 from reelstats.operators import cleaning, ranking, segments
 from reelstats.schemas import RATINGS
+from reelstats.streaming.seen import RATING_COLUMNS, SeenRatings
 from reelstats.streaming.snapshots import SnapshotTable
 
-LATENESS_BOUND = "31 days"
-RATING_COLUMNS = [f.name for f in RATINGS.fields]
-
 
 def read_ratings_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A file stream of Parquet ratings rows at ``path``."""
@@ -37,16 +30,6 @@ def read_ratings_stream(spark: SparkSession, path: str, max_files_per_trigger: i
     return reader.parquet(path)
 
 
-def clean_stream(ratings: DataFrame, lateness: str = LATENESS_BOUND) -> DataFrame:
-    """Valid, de-duplicated rows of a ratings stream."""
-    timed = ratings.where(valid_rating("rating")).withColumn("_event_time", event_time("rated_at"))
-    return (
-        timed.withWatermark("_event_time", lateness)
-        .dropDuplicates([*RATING_COLUMNS, "_event_time"])
-        .drop("_event_time")
-    )
-
-
 def apply_trigger(writer, available_now: bool):
     """Process what is there and stop (``availableNow``), or keep running
     with a micro-batch every ten seconds."""
@@ -65,18 +48,13 @@ class StreamPaths:
         return os.path.join(self.root, name)
 
 
-def start_clean_ratings(
-    ratings: DataFrame, paths: StreamPaths, available_now: bool = True, lateness: str = LATENESS_BOUND
-) -> list[StreamingQuery]:
-    """Append clean rows to ``paths['clean']`` and every rejected row, with
-    its reason, to ``paths['quarantine']``.  Two queries, each with its own
-    checkpoint; both sinks are exactly-once file sinks."""
+def start_clean_ratings(ratings: DataFrame, paths: StreamPaths, available_now: bool = True) -> list[StreamingQuery]:
+    """Add clean rows to ``SeenRatings(paths['clean'])`` and append every
+    rejected row, with its reason, to ``paths['quarantine']``.  Two queries,
+    each with its own checkpoint; a replayed batch doubles nothing."""
+    seen = SeenRatings(paths["clean"])
     clean_q = apply_trigger(
-        clean_stream(ratings, lateness)
-        .writeStream.format("parquet")
-        .option("path", paths["clean"])
-        .option("checkpointLocation", paths["_checkpoint_clean"])
-        .outputMode("append"),
+        ratings.writeStream.option("checkpointLocation", paths["_checkpoint_clean"]).foreachBatch(seen.add),
         available_now,
     ).start()
     quarantine_q = apply_trigger(
@@ -90,18 +68,39 @@ def start_clean_ratings(
     return [clean_q, quarantine_q]
 
 
-def _start_snapshot(result: DataFrame, paths: StreamPaths, name: str, available_now: bool) -> StreamingQuery:
-    table = SnapshotTable(paths[name])
-    writer = (
-        result.writeStream.outputMode("complete")
-        .option("checkpointLocation", paths[f"_checkpoint_{name}"])
-        .foreachBatch(lambda df, batch_id: table.write(df, batch_id))
-    )
+def _start_folded(
+    ratings: DataFrame, paths: StreamPaths, name: str, keys: list[str], report: Callable[[DataFrame], DataFrame], available_now: bool
+) -> StreamingQuery:
+    """Keep ``report`` of all clean rows up to date in the snapshot table ``name``.
+
+    Each batch reports on its new rows alone and merges that with the stored
+    report, so its work depends on the batch and the report's size.
+    """
+    table, seen = SnapshotTable(paths[name]), SeenRatings(paths[f"_seen_{name}"])
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        last = table.last_batch(batch.sparkSession)
+        if last is not None and batch_id <= last:
+            return  # replay of a committed batch after a restart
+        new = report(seen.add(batch, batch_id))
+        stored = table.read(batch.sparkSession, new.schema)
+        # Ratings are whole stars, so a mean and its count give back the exact total.
+        total = F.sum(F.round(F.col("avg_rating") * F.col("n_ratings")))
+        merged = {
+            "n_ratings": F.sum("n_ratings"),
+            "max_rating": F.max("max_rating") if "max_rating" in new.columns else None,
+            "min_rating": F.min("min_rating") if "min_rating" in new.columns else None,
+            "avg_rating": total / F.sum("n_ratings"),
+        }
+        columns = [c.alias(n) for n, c in merged.items() if c is not None]
+        table.write(stored.unionByName(new).groupBy(*keys).agg(*columns), batch_id)
+
+    writer = ratings.writeStream.option("checkpointLocation", paths[f"_checkpoint_{name}"]).foreachBatch(fold)
     return apply_trigger(writer, available_now).start()
 
 
-def movie_stats_stream(clean: DataFrame) -> DataFrame:
-    """Per-movie ``n_ratings, max_rating, min_rating, avg_rating`` of a clean stream."""
+def movie_stats(clean: DataFrame) -> DataFrame:
+    """Per-movie ``n_ratings, max_rating, min_rating, avg_rating``."""
     return clean.groupBy("movie_id").agg(
         F.count(F.lit(1)).alias("n_ratings"),
         F.max("rating").alias("max_rating"),
@@ -110,10 +109,8 @@ def movie_stats_stream(clean: DataFrame) -> DataFrame:
     )
 
 
-def ratings_per_day_stream(clean: DataFrame) -> DataFrame:
-    """Per UTC day of ``rated_at``: ``n_ratings, avg_rating``.  The state is
-    one entry per day, bounded by the time span, so no row is dropped for
-    arriving late."""
+def ratings_per_day(clean: DataFrame) -> DataFrame:
+    """Per UTC day of ``rated_at``: ``n_ratings, avg_rating``."""
     return (
         clean.where(F.col("rated_at").isNotNull())
         .groupBy(utc_day("rated_at").alias("day"))
@@ -121,53 +118,26 @@ def ratings_per_day_stream(clean: DataFrame) -> DataFrame:
     )
 
 
-def user_sums_stream(clean: DataFrame) -> DataFrame:
-    """Per-user ``_n, _s`` (count and total of ratings) of a clean stream.
-    Partial aggregation absorbs a hot user before the state shuffle."""
-    return segments.user_sums(clean)
-
-
-def start_movie_stats(
-    ratings: DataFrame, paths: StreamPaths, available_now: bool = True, lateness: str = LATENESS_BOUND
-) -> StreamingQuery:
-    return _start_snapshot(movie_stats_stream(clean_stream(ratings, lateness)), paths, "movie_stats", available_now)
+def start_movie_stats(ratings: DataFrame, paths: StreamPaths, available_now: bool = True) -> StreamingQuery:
+    return _start_folded(ratings, paths, "movie_stats", ["movie_id"], movie_stats, available_now)
 
 
-def start_ratings_per_day(
-    ratings: DataFrame, paths: StreamPaths, available_now: bool = True, lateness: str = LATENESS_BOUND
-) -> StreamingQuery:
-    result = ratings_per_day_stream(clean_stream(ratings, lateness))
-    return _start_snapshot(result, paths, "ratings_per_day", available_now)
+def start_ratings_per_day(ratings: DataFrame, paths: StreamPaths, available_now: bool = True) -> StreamingQuery:
+    return _start_folded(ratings, paths, "ratings_per_day", ["day"], ratings_per_day, available_now)
 
 
 def start_avg_rating_summary(
-    ratings: DataFrame,
-    users: DataFrame,
-    paths: StreamPaths,
-    available_now: bool = True,
-    lateness: str = LATENESS_BOUND,
+    ratings: DataFrame, users: DataFrame, paths: StreamPaths, available_now: bool = True
 ) -> StreamingQuery:
     """Mean rating per age group, gender and occupation against a static
-    users table.
-
-    The stream keeps per-user sums; each batch joins those user-sized rows
-    to the de-duplicated users table and rolls them up.  That join runs as
-    an ordinary batch job, with adaptive execution, and never sees a hot
-    user's individual ratings.
-    """
-    table = SnapshotTable(paths["avg_rating_summary"])
+    users table.  Each batch joins its own users' sums to the de-duplicated
+    table and adds them to the stored segments."""
     clean_users = cleaning.clean_dimension(users)
 
-    def publish(sums: DataFrame, batch_id: int) -> None:
-        table.write(segments.summarize_user_sums(sums, clean_users), batch_id)
+    def summary(clean: DataFrame) -> DataFrame:
+        return segments.summarize_user_sums(segments.user_sums(clean), clean_users)
 
-    writer = (
-        user_sums_stream(clean_stream(ratings, lateness))
-        .writeStream.outputMode("complete")
-        .option("checkpointLocation", paths["_checkpoint_avg_rating_summary"])
-        .foreachBatch(publish)
-    )
-    return apply_trigger(writer, available_now).start()
+    return _start_folded(ratings, paths, "avg_rating_summary", ["dimension", "segment"], summary, available_now)
 
 
 TOP3_SCHEMA = "user_id bigint, movie_id bigint, rating int, rated_at bigint, rank int"

@@ -13,7 +13,7 @@ from tests.compare import assert_same_rows, spark_rows
 
 # Made-up delivery: a Latin-1 title, a quoted title, a repeated line, a
 # header in the users file, bad numbers and out-of-range ratings.
-MOVIE_LINES = [b"1::Toy Story (1995)::Animation|Comedy", b'2::"Quoted" (1990)::Drama', b"3::Caf\xe9 (1970):::Drama",
+MOVIE_LINES = [b"1::Tin Parade (1995)::Animation|Comedy", b'2::"Quoted" (1990)::Drama', b"3::Caf\xe9 (1970):::Drama",
                b"2::\"Quoted\" (1990)::Drama", b"2::\"Quoted\" (1990)::Drama"]
 USER_LINES = [b"user_id::gender::age::occupation::zip", b"1::F::25::4::12345", b"2::M::25.0::x::", b"2::M::25.0::x::"]
 RATING_LINES = [b"1::1::5::100", b"1::1::5::100", b"1::2::4::101", b"1::3::4.5::102", b"2::3::6::103", b"2::1::2::104",

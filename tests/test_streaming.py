@@ -13,6 +13,7 @@ import pytest
 from reelstats.streaming import lines as line_streams
 from reelstats.streaming import ratings as rating_streams
 from reelstats.streaming.ratings import StreamPaths
+from reelstats.streaming.seen import SeenRatings
 from reelstats.streaming.snapshots import SnapshotTable
 from tests.compare import assert_same_rows, spark_rows
 
@@ -21,7 +22,7 @@ T0 = 1_000_000_000
 
 # Made-up ratings, delivered as three files.  They include a copy inside a
 # file, a copy in a later file, invalid and null ratings, null ids and
-# times, a later higher rating of a pair and a row 20 days late.
+# times, a later higher rating of a pair, and rows 20 days and two years late.
 FILES = [
     [
         (1, 10, 4, T0),
@@ -42,6 +43,8 @@ FILES = [
     ],
     [
         (1, 14, 2, T0 + 20 * DAY),
+        (2, 15, 1, T0 - 730 * DAY),
+        (1, 10, 4, T0),
         (1, 12, 5, T0 + 45 * DAY),
         (3, None, 1, None),
         (2, 13, 3, T0 + 44 * DAY),
@@ -103,7 +106,7 @@ def _as_list(q):
 
 def test_clean_stream_survives_restart(spark, scratch_dir):
     paths = _run_in_two_parts(spark, scratch_dir, rating_streams.start_clean_ratings)
-    assert_same_rows(spark_rows(spark.read.parquet(paths["clean"])), _clean(ALL), "clean")
+    assert_same_rows(spark_rows(SeenRatings(paths["clean"]).read(spark)), _clean(ALL), "clean")
     quarantined = [(*r, "null_rating" if r[2] is None else "out_of_range") for r in ALL if r[2] is None or not 1 <= r[2] <= 5]
     assert_same_rows(spark_rows(spark.read.parquet(paths["quarantine"])), quarantined, "quarantine")
 
