@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelstats.llm import hashing
@@ -56,6 +56,11 @@ def _prefix_length(size: int, percent: int) -> int:
     return size - -(-size * percent // 100) + 1 if size else 0
 
 
+def _reach(size: int, places: np.ndarray, percent: int) -> np.ndarray:
+    """For each place of a set's first common shingle: the size of the largest set that can agree with it."""
+    return (100 + percent) * (size - places) // percent - size
+
+
 def _lowest(batch: pd.DataFrame, size: int, percent: int) -> Iterator[np.ndarray]:
     """Twice the prefix of each text in the order of hashes alone."""
     for shingles in shingle_sets(hashing.encode(batch["text"]), size):
@@ -140,6 +145,29 @@ def _links(rows: pd.DataFrame, shingle: int, percent: int) -> pd.DataFrame:
     return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
 
+def _meetings(known: DataFrame) -> DataFrame:
+    """``known`` with a row for each ``group`` in which a document of a crowd meets others.
+
+    Each crowd is cut by size into blocks of some GROUP documents, those that
+    are ``settled`` apart from the others. A group holds two blocks, or one,
+    so it stays small however large the crowd is. Blocks don't meet if both
+    are settled, or if none of one can agree with any of the other.
+    """
+    sizes = known.groupBy("leader", "settled", "size").agg(F.count("*").alias("n"))
+    before = F.sum("n").over(Window.partitionBy("leader", "settled").orderBy("size")) - F.col("n")
+    sizes = sizes.select("leader", "settled", "size", F.floor(before / GROUP).alias("first"), F.ceil(F.col("n") / GROUP).alias("blocks"))
+    dealt = known.join(sizes, ["leader", "settled", "size"]).withColumn("block", F.col("first") + F.pmod(F.xxhash64("rep"), "blocks"))
+    dealt = stored(dealt.select("rep", "text_key", "leader", "part", "settled", "block", "size", "reach"), "shingle-blocks")
+    blocks = dealt.groupBy("leader", "settled", "block").agg(F.min("size").alias("least"), F.max("reach").alias("most"))
+    a, b = (blocks.select("leader", *(F.col(c).alias(f"{c}_{side}") for c in ("settled", "block", "least", "most"))) for side in "ab")
+    pairs = a.join(b, "leader").where(
+        "not settled_a and (settled_b or block_a <= block_b) and least_a <= most_b and least_b <= most_a"
+    )
+    pairs = pairs.withColumn("group", F.xxhash64("leader", "block_a", "settled_b", "block_b"))
+    sides = F.array_distinct(F.array(*(F.struct(F.col(f"settled_{s}").alias("settled"), F.col(f"block_{s}").alias("block")) for s in "ab")))
+    return dealt.join(pairs.select("leader", "group", F.explode(sides).alias("side")).select("leader", "group", "side.*"), ["leader", "settled", "block"])
+
+
 def link_documents(documents: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
     """Group documents whose sets of ``shingle``-word runs have a Jaccard similarity of ``percent`` or more.
 
@@ -166,24 +194,36 @@ def link_documents(documents: DataFrame, shingle: int = SHINGLE, percent: int =
             sets = shingle_sets(hashing.encode(batch["text"]), shingle)
             for doc_id, text_key, shingles in zip(batch["doc_id"], batch["text_key"], sets, strict=True):
                 prefix = _prefix(shingles, common, percent)
-                prefix = prefix[sketch.may_repeat(prefix)].view(np.int64)
+                places = np.flatnonzero(sketch.may_repeat(prefix))
                 keys = [int(hashing.mix(shingles, seed).sum(dtype=np.uint64).view(np.int64)) for seed in (1, 2)]
-                out.append((doc_id, text_key, len(shingles), *keys, prefix))
-            yield pd.DataFrame(out, columns=["doc_id", "text_key", "n_shingles", "k1", "k2", "prefix"]).astype({"doc_id": "Int64"})
+                out.append((doc_id, text_key, len(shingles), *keys, prefix[places].view(np.int64), _reach(len(shingles), places, percent)))
+            yield pd.DataFrame(out, columns=["doc_id", "text_key", "n_shingles", "k1", "k2", "prefix", "reach"]).astype({"doc_id": "Int64"})
 
     docs = docs.withColumn("text_key", F.xxhash64("text"))
-    described = docs.mapInPandas(describe, "doc_id long, text_key long, n_shingles long, k1 long, k2 long, prefix array<long>")
+    described = docs.mapInPandas(describe, "doc_id long, text_key long, n_shingles long, k1 long, k2 long, prefix array<long>, reach array<long>")
     described = stored(described, "shingle-sets")
     # Equal sets are compared once, under their smallest doc_id.
     linkable = described.where("doc_id is not null and n_shingles > 0")
-    classes = linkable.where(F.size("prefix") > 0).groupBy("k1", "k2").agg(F.min(F.struct("doc_id", "text_key", "prefix", "n_shingles")).alias("first"))
+    classes = linkable.where(F.size("prefix") > 0).groupBy("k1", "k2").agg(F.min(F.struct("doc_id", "text_key", "prefix", "reach", "n_shingles")).alias("first"))
     # Sizes fall into bands so wide that sets which agree lie in the same one or in neighbours.
-    # Each set enters its own band and the next, which brings both together.
-    band = F.floor(F.log("first.n_shingles") / (1.001 * math.log(100 / percent)))
-    tokens = classes.select(F.col("first.doc_id").alias("rep"), "first.text_key", F.explode("first.prefix").alias("token"), F.array(band, band + 1).alias("bands"))
-    tokens = stored(tokens.select("rep", "text_key", "token", F.explode("bands").alias("band")), "shingle-prefixes")
-    leaders = tokens.groupBy("token", "band").agg(F.min("rep").alias("leader"), F.count("*").alias("n")).where("n > 1").drop("n")
-    members = stored(tokens.join(leaders, ["token", "band"]).select("rep", "text_key", "leader").distinct(), "shingle-groups")
+    # Each set enters its own band, and the next if a larger set can agree with it, which brings both together.
+    band = F.floor(F.log("size") / (1.001 * math.log(100 / percent)))
+    tokens = classes.select(
+        F.col("first.doc_id").alias("rep"), "first.text_key", F.col("first.n_shingles").alias("size"), F.explode(F.arrays_zip("first.prefix", "first.reach")).alias("at")
+    ).select("rep", "text_key", "size", F.col("at.prefix").alias("token"), F.col("at.reach").alias("reach"))
+    tokens = tokens.withColumn("band", F.explode(F.when(F.col("reach") > F.col("size"), F.array(band, band + 1)).otherwise(F.array(band))))
+    tokens = stored(tokens, "shingle-prefixes")
+    # Of two sets that agree, the smaller one reaches its own size at least. Without such a set nobody
+    # has to meet, however many share the shingle; the others need one within reach.
+    able = F.col("reach") >= F.col("size")
+    leaders = (
+        tokens.groupBy("token", "band")
+        .agg(F.min(F.when(able, F.col("rep"))).alias("leader"), F.min(F.when(able, F.col("size"))).alias("least"), F.max(F.when(able, F.col("reach"))).alias("most"), F.count("*").alias("n"))
+        .where("n > 1 and leader is not null")
+        .drop("n")
+    )
+    members = tokens.join(leaders, ["token", "band"]).where("reach >= least and size <= most")
+    members = stored(members.groupBy("rep", "text_key", "leader", "size").agg(F.max("reach").alias("reach")), "shingle-groups")
 
     # Whoever shares a shingle of the prefix and a band shares a leader. Large groups are split, each part with the leader.
     crowds = members.groupBy("leader").agg(F.count("*").alias("n")).where(F.col("n") > GROUP).select("leader", F.ceil(F.col("n") / GROUP).alias("parts"))
@@ -205,13 +245,12 @@ def link_documents(documents: DataFrame, shingle: int = SHINGLE, percent: int =
     links = compared(alone.select("rep", "text_key", "leader", "group").union(in_crowd.select("rep", "text_key", "leader", "group")))
     components = connected_components(links)
     if not crowds.isEmpty():
-        # In a split group, most belong to one component by now. Only the others still have to meet every part.
-        known = members.join(crowds, "leader").join(components.withColumnRenamed("node", "rep"), "rep", "left")
+        # In a split group, most belong to one component by now. Only the others still have to meet each other and those.
+        known = members.join(crowds.select("leader"), "leader").join(components.withColumnRenamed("node", "rep"), "rep", "left")
         known = known.withColumn("part", F.coalesce("component_id", "rep"))
         largest = known.groupBy("leader", "part").count().groupBy("leader").agg(F.max_by("part", F.struct("count", "part")).alias("largest"))
-        rest = known.join(largest, "leader").withColumn("at", F.explode(F.when(F.col("part") == F.col("largest"), part_of).otherwise(every_part)))
-        rest = rest.withColumn("group", F.xxhash64("leader", "at"))
-        more = compared(rest.select("rep", "text_key", "leader", "group", "part"), "part")
+        known = known.join(largest, "leader").withColumn("settled", F.col("part") == F.col("largest"))
+        more = compared(_meetings(known).select("rep", "text_key", "leader", "group", "part"), "part")
         components = connected_components(links.union(more))
 
     firsts = linkable.groupBy("k1", "k2").agg(F.min("doc_id").alias("rep"))

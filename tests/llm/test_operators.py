@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import os
 import random
@@ -11,6 +12,7 @@ from collections import defaultdict
 
 import pytest
 
+from reelstats.llm import jaccard
 from reelstats.llm.components import connected_components
 from reelstats.llm.decontaminate import drop_contaminated, find_contamination
 from reelstats.llm.embeddings import link_vectors
@@ -121,6 +123,40 @@ def test_linked_documents(docs):
     assert len(set(component.values())) < len(component) - 5
 
 
+@pytest.mark.parametrize("edited", [False, True])
+def test_crowds_of_unlike_documents_meet_in_small_groups(spark, monkeypatch, edited):
+    # Made-up texts from one template, too different to be linked, and two pairs that are alike.
+    rng, compare, most = random.Random(8), jaccard._links, 6 * 20
+
+    def checked(rows, *more):
+        assert len(rows) <= most, f"{len(rows)} documents in one group"
+        return compare(rows, *more)
+
+    monkeypatch.setattr(jaccard, "GROUP", 20)
+    monkeypatch.setattr(jaccard, "_links", checked)
+    template = words(rng, 207).split()
+    rows = []
+    for i in range(17 * 17):
+        text = list(template)
+        if edited:
+            # Any two texts have one of their three changes in the same place at most.
+            for k in range(3):
+                text[3 + 4 * (17 * k + (i // 17 + k * i) % 17)] = f"own{i}x{k}"
+        else:
+            text += [f"own{i}x{k}" for k in range(rng.randint(22, 34))]
+        rows.append((i, " ".join(text)))
+    rows += [(1000 + i, f"{rows[i][1]} end") for i in (7, 200)]
+    sets = {i: {tuple(t.split()[k : k + 4]) for k in range(len(t.split()) - 3)} for i, t in rows}
+    component = {i: i for i in sets}
+    for a, b in itertools.combinations(sets, 2):
+        if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+            low, high = sorted((component[a], component[b]))
+            component = {i: low if c == high else c for i, c in component.items()}
+    assert len(set(component.values())) == 17 * 17
+    got = {r.doc_id: r.component_id for r in link_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == component
+
+
 def test_one_near_duplicate_stays(docs):
     left = drop_near_duplicates(docs)
     ids = [r.doc_id for r in left.collect()]
