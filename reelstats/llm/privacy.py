@@ -4,12 +4,17 @@ Patterns find e-mail and IP addresses, card and phone numbers. Replacing
 those alone can leave a word beside them that stands for the same person, so
 the corpus is asked how much each nearby word discloses: its pointwise mutual
 information with the value, as a share of the value's own information
-content. Words above a threshold are found as terms and replaced as well.
+content. Words above a threshold are terms, which are found and replaced
+wherever they stand, in whatever text.
 """
 
 from __future__ import annotations
 
 import re
+import string
+import zlib
+from bisect import bisect_right
+from collections import defaultdict
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,8 +29,7 @@ TERM = "term"
 #: Words looked at on either side of a value.
 NEARBY = 5
 
-#: A word is a term if it discloses so much of a value's information, in so many different
-#: surroundings, which are not mostly copies of each other.
+#: A word is a term if it discloses so much of a value's information, in so many different surroundings.
 DISCLOSURE = 0.8
 MIN_SURROUNDINGS = 5
 
@@ -38,7 +42,14 @@ _PHONE_START = re.compile(r"\+[0-9]")
 _PHONE_REST = re.compile(r"[ ().0-9-]*+")
 _DIGITS = re.compile(r"[0-9]")
 _WORD = re.compile(r"\S+")
-_PUNCTUATION = ".,;:!?\"'()[]{}<>|*#$%&-+"
+
+#: Words begin and end beside white space or one of these, and may hold some: o'brien, smith-jones.
+_PUNCTUATION = string.punctuation + "\u00a1\u00ab\u00b7\u00bb\u00bf\u2010\u2011\u2012\u2013\u2014\u2018\u2019\u201c\u201d\u201e\u2022\u2026\u3001\u3002\uff0c"
+_PART = re.compile(rf"[^\s{re.escape(_PUNCTUATION)}]+")
+_LONGEST = 40 * NEARBY
+
+#: Slots of the table that tells which words are worth a closer look.
+_SLOTS = 1 << 20
 
 
 def _emails(text: str) -> list[tuple[int, int]]:
@@ -86,13 +97,51 @@ def find_values(text: str | None) -> list[tuple[str, int, int]]:
     return found + [("phone", *span) for span in _phones(text)]
 
 
-def _near(text: str, values: list[tuple[str, int, int]]) -> list[tuple[str, str, int, int, int]]:
+def _fold(text: str) -> str:
+    """``text`` in lower case, every character in its place."""
+    lower = text.lower()
+    return lower if len(lower) == len(text) else "".join(c if len(c.lower()) > 1 else c.lower() for c in text)
+
+
+def _slot(word: str) -> int:
+    return zlib.crc32(word.encode("utf-8", "surrogatepass")) % _SLOTS
+
+
+def _outside(places: dict[str, list[int]], values: list[tuple[str, int, int]]) -> dict[str, list[int]]:
+    """``places`` (starts by word) without those that overlap a value."""
+    starts, ends = [], []
+    for start, end in sorted((start, end) for _, start, end in values):
+        if ends and start <= ends[-1]:
+            ends[-1] = max(end, ends[-1])
+        else:
+            starts.append(start)
+            ends.append(end)
+
+    def free(start: int, end: int) -> bool:
+        i = bisect_right(starts, end - 1)
+        return i == 0 or ends[i - 1] <= start
+
+    left = {w: [s for s in at if free(s, s + len(w))] for w, at in places.items()}
+    return {w: at for w, at in left.items() if at}
+
+
+def _places(text: str | None, table: bytes) -> dict[str, list[int]]:
+    """Where words stand in ``text`` that ``table`` marks: 1 for a word, 2 for the first part of a longer one."""
+    found, text = defaultdict(list), _fold(text or "")
+    for m in _PART.finditer(text):
+        mark, start = table[_slot(m[0])], m.start()
+        if mark & 1:
+            found[m[0]].append(start)
+    return found
+
+
+def _near(text: str, values: list[tuple[str, int, int]]) -> list[tuple[str, str, int, int]]:
     """Value, word, its place, and a hash of the surroundings, for the words beside each value."""
     taken = sorted((start, end) for _, start, end in values)
     out = []
     for _, start, end in values:
-        before = text[max(0, start - 40 * NEARBY) : start].rpartition("\n")[2]
-        after = text[end : end + 40 * NEARBY].partition("\n")[0]
+        before = text[max(0, start - _LONGEST) : start].rpartition("\n")[2]
+        after = text[end : end + _LONGEST].partition("\n")[0]
         words = [(m[0], start - len(before) + m.start()) for m in _WORD.finditer(before)][-NEARBY:]
         words += [(m[0], end + m.start()) for m in _WORD.finditer(after)][:NEARBY]
         surroundings = hash(tuple(len(w) * 1000003 + sum(map(ord, w)) * 31 + ord(w[0]) for w, _ in words))
@@ -100,13 +149,12 @@ def _near(text: str, values: list[tuple[str, int, int]]) -> list[tuple[str, str,
             core = word.strip(_PUNCTUATION)
             place += word.find(core)
             if len(core) > 2 and core[0].isalpha() and not any(s < place + len(core) and place < e for s, e in taken):
-                out.append((text[start:end], core.lower(), place, place + len(core), surroundings))
+                out.append((text[start:end], _fold(core), place, surroundings))
     return out
 
 
-_PLACE = T.StructType().add("start", T.IntegerType()).add("end", T.IntegerType())
-_SPANS = T.ArrayType(T.StructType([T.StructField("kind", T.StringType()), *_PLACE.fields]))
-_NEAR = T.StructType([*(T.StructField(n, T.StringType()) for n in ("value", "word")), *_PLACE.fields, T.StructField("surroundings", T.LongType())])
+_SPANS = T.ArrayType(T.StructType().add("kind", T.StringType()).add("start", T.IntegerType()).add("end", T.IntegerType()))
+_NEAR = T.StructType().add("value", T.StringType()).add("word", T.StringType()).add("start", T.IntegerType()).add("surroundings", T.LongType())
 
 
 @F.pandas_udf(T.StructType().add("values", _SPANS).add("near", T.ArrayType(_NEAR)))
@@ -115,29 +163,46 @@ def _search(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"values": values, "near": [_near(t, v) if v else [] for t, v in zip(texts, values, strict=True)]})
 
 
-def revealing_terms(near: DataFrame, documents: DataFrame) -> DataFrame:
-    """Columns value and word: words that disclose a value they stand beside.
+def find_words(documents: DataFrame, words: DataFrame) -> DataFrame:
+    """Columns text_key, word and starts: where the ``words`` (column word, each once) stand in each text, outside of values."""
+    first = F.substring_index(F.translate("word", _PUNCTUATION, " " * len(_PUNCTUATION)), " ", 1)
+    marks = words.select(F.explode(F.array(F.struct(F.col("word").alias("of"), F.lit(1).alias("mark")), F.struct(first.alias("of"), F.lit(2).alias("mark")))).alias("m"), "word")
+    marks = marks.where("m.mark = 1 or m.of <> word").select((F.crc32("m.of") % _SLOTS).alias("slot"), "m.mark").distinct()
+    table = bytearray(_SLOTS)
+    for row in marks.toLocalIterator():
+        table[row.slot] |= row.mark
+    table = documents.sparkSession.sparkContext.broadcast(bytes(table))
+
+    @F.pandas_udf("array<struct<word string, starts array<int>>>")
+    def search(texts: pd.Series) -> pd.Series:
+        out = []
+        for text in texts:
+            places = _places(text, table.value)
+            out.append(list((_outside(places, find_values(text)) if places else places).items()))
+        return pd.Series(out, dtype=object)
 
-    ``near`` has value, word and surroundings, a row for each time a word
-    stands beside a value in ``documents``.
+    found = documents.select(F.xxhash64("text").alias("text_key"), F.explode(search("text")).alias("at"))
+    return found.select("text_key", "at.*").join(words, "word")
+
+
+def revealing_terms(near: DataFrame, documents: DataFrame, total: int) -> DataFrame:
+    """Column word: words that disclose a value they stand beside.
+
+    ``near`` has text_key, value, word, start and surroundings, a row for
+    each time a word stands beside a value in ``documents``; ``total`` is the
+    number of words in all different texts.
     """
-    together = (
-        near.groupBy("value", "word")
-        .agg(F.count("*").alias("both"), F.countDistinct("surroundings").alias("surroundings"))
-        .where((F.col("surroundings") >= MIN_SURROUNDINGS) & (2 * F.col("surroundings") >= F.col("both")))
-    )
-    together = stored(together, "revealing-candidates")
-    if together.isEmpty():
-        return together.select("value", "word")
-    total = documents.agg(F.coalesce(F.sum(F.size(F.split("text", " "))), F.lit(0)) + 1).first()[0]
-    plain = F.lower(F.translate("text", _PUNCTUATION + "\n\t\r", " " * (len(_PUNCTUATION) + 3)))
-    words = documents.select(F.explode(F.split(plain, " ")).alias("word"))
-    wanted = words.join(together.select("word").distinct(), "word").groupBy("word").agg(F.count("*").alias("of_word"))
-    of_value = near.join(together.select("value").distinct(), "value").groupBy("value").agg(F.count("*").alias("of_value"))
-    rated = together.join(wanted, "word").join(of_value, "value")
+    pairs = stored(near.groupBy("value", "word").agg(F.count("*").alias("both"), F.countDistinct("surroundings").alias("surroundings")), "words-beside-values")
+    together = pairs.where((F.col("surroundings") >= MIN_SURROUNDINGS) & (2 * F.col("surroundings") >= F.col("both")))
+    candidates = stored(together.select("word").distinct(), "revealing-candidates")
+    if candidates.isEmpty():
+        return candidates
+    of_word = find_words(documents, candidates).groupBy("word").agg(F.sum(F.size("starts")).alias("of_word"))
+    of_value = pairs.groupBy("value").agg(F.sum("both").alias("of_value"))
+    rated = together.join(of_word, "word").join(of_value, "value")
     information = F.log(F.lit(float(total)) / F.col("of_value"))
     shared = F.log(F.col("both") * F.lit(float(total)) / (F.col("of_value") * F.greatest("of_word", "both")))
-    return rated.where((information > 0) & (shared >= DISCLOSURE * information)).select("value", "word")
+    return rated.where((information > 0) & (shared >= DISCLOSURE * information)).select("word").distinct()
 
 
 def find_personal_data(documents: DataFrame) -> DataFrame:
@@ -150,15 +215,20 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     """
     documents = texts_of(documents)
     # One search serves the statistics and the result.
+    n_words = F.coalesce(F.size(F.split("text", " ")), F.lit(0)).alias("n_words")
     searched = stored(
-        documents.select("doc_id", F.xxhash64("text").alias("text_key"), F.monotonically_increasing_id().alias("row"), _search("text").alias("found"))
-        .select("doc_id", "text_key", "row", "found.*"),
+        documents.select("doc_id", F.xxhash64("text").alias("text_key"), n_words, _search("text").alias("found")).select("doc_id", "text_key", "n_words", "found.*"),
         "personal-data",
     )
-    near = searched.select("row", F.explode("near").alias("at")).select("row", "at.*")
-    terms = near.join(revealing_terms(near, documents), ["value", "word"])
-    terms = terms.groupBy("row").agg(F.sort_array(F.collect_set(F.struct(F.lit(TERM).alias("kind"), "start", "end"))).alias("terms"))
-    return searched.join(terms, "row", "left").select(
+    near = searched.select("text_key", F.explode("near").alias("at")).select("text_key", "at.*")
+    total = searched.groupBy("text_key").agg(F.max("n_words").alias("n")).agg(F.coalesce(F.sum("n"), F.lit(0)) + 1).first()[0]
+    terms = stored(revealing_terms(near, documents, total), "revealing-terms")
+    if terms.isEmpty():
+        return searched.select("doc_id", "text_key", F.col("values").alias("spans"))
+    places = find_words(documents, terms).select("text_key", F.length("word").alias("length"), F.explode("starts").alias("start"))
+    span = F.struct(F.lit(TERM).alias("kind"), "start", (F.col("start") + F.col("length")).alias("end"))
+    found = places.groupBy("text_key").agg(F.sort_array(F.collect_set(span)).alias("terms"))
+    return searched.join(found, "text_key", "left").select(
         "doc_id", "text_key", F.concat("values", F.coalesce("terms", F.array().cast(_SPANS))).alias("spans")
     )
 

@@ -226,6 +226,16 @@ def test_revealing_words_are_replaced(spark):
     assert all(left[i].text == text for i, text, _ in rows[12:])
 
 
+def test_revealing_words_are_replaced_everywhere(spark):
+    # Invented people, each beside an invented address, and in other places without it.
+    rng = random.Random(5)
+    rows = [(i, f"{words(rng, 8)} Zorblatt zb@example.org {words(rng, 8)}\n{words(rng, 30)} zorblatt's {words(rng, 5)}") for i in range(12)]
+    rows += [(50 + i, words(rng, 200)) for i in range(20)] + [(90, f"{words(rng, 20)} (ZORBLATT) {words(rng, 9)}")]
+    left = {r.doc_id: r.text for r in replace_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert not any("zorblatt" in text.lower() for text in left.values())
+    assert "(<term>)" in left[90] and "<term>'s" in left[0] and all(left[i] == text for i, text in rows[12:-1])
+
+
 def test_linked_vectors(spark):
     rng = random.Random(5)
     unit = [[rng.gauss(0, 1) for _ in range(8)] for _ in range(12)]
