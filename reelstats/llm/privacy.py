@@ -132,6 +132,14 @@ def _places(text: str | None, table: bytes) -> dict[str, list[int]]:
         mark, start = table[_slot(m[0])], m.start()
         if mark & 1:
             found[m[0]].append(start)
+        if mark & 2:
+            end = m.end()
+            for more in _PART.finditer(text, end, start + _LONGEST + 1):
+                if more.end() > start + _LONGEST or any(c.isspace() for c in text[end : more.start()]):
+                    break
+                end = more.end()
+                if table[_slot(text[start:end])] & 1:
+                    found[text[start:end]].append(start)
     return found
 
 

@@ -236,6 +236,15 @@ def test_revealing_words_are_replaced_everywhere(spark):
     assert "(<term>)" in left[90] and "<term>'s" in left[0] and all(left[i] == text for i, text in rows[12:-1])
 
 
+def test_revealing_words_with_inner_punctuation(spark):
+    # Invented people beside invented addresses.
+    rng, names = random.Random(6), ["O'Zorblatt", "Smith-Quux", "j.dorf"]
+    rows = [(100 * k + i, f"{words(rng, 8)} {name}, p{k}@example.org {words(rng, 8)}") for k, name in enumerate(names) for i in range(12)]
+    rows += [(1000 + i, words(rng, 200)) for i in range(20)]
+    left = {r.doc_id: r.text for r in replace_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all("<term>, <email>" in left[i] for i, _ in rows[:36])
+
+
 def test_linked_vectors(spark):
     rng = random.Random(5)
     unit = [[rng.gauss(0, 1) for _ in range(8)] for _ in range(12)]
