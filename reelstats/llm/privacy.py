@@ -198,14 +198,20 @@ def revealing_terms(near: DataFrame, documents: DataFrame, total: int) -> DataFr
 
     ``near`` has text_key, value, word, start and surroundings, a row for
     each time a word stands beside a value in ``documents``; ``total`` is the
-    number of words in all different texts.
+    number of words in all different texts. Copies of a text, or of a value's
+    surroundings, count once.
     """
-    pairs = stored(near.groupBy("value", "word").agg(F.count("*").alias("both"), F.countDistinct("surroundings").alias("surroundings")), "words-beside-values")
-    together = pairs.where((F.col("surroundings") >= MIN_SURROUNDINGS) & (2 * F.col("surroundings") >= F.col("both")))
+    pairs = stored(near.groupBy("value", "word").agg(F.countDistinct("surroundings").alias("both")), "words-beside-values")
+    together = pairs.where(F.col("both") >= MIN_SURROUNDINGS)
     candidates = stored(together.select("word").distinct(), "revealing-candidates")
     if candidates.isEmpty():
         return candidates
-    of_word = find_words(documents, candidates).groupBy("word").agg(F.sum(F.size("starts")).alias("of_word"))
+    of_text = find_words(documents, candidates).groupBy("text_key", "word").agg(F.max(F.size("starts")).alias("n"))
+    anywhere = of_text.groupBy("word").agg(F.sum("n").alias("n"))
+    beside = near.join(candidates, "word").groupBy("word").agg(
+        F.countDistinct("text_key", "start").alias("beside"), F.countDistinct("surroundings").alias("different")
+    )
+    of_word = anywhere.join(beside, "word").select("word", (F.col("n") - F.col("beside") + F.least("beside", "different")).alias("of_word"))
     of_value = pairs.groupBy("value").agg(F.sum("both").alias("of_value"))
     rated = together.join(of_word, "word").join(of_value, "value")
     information = F.log(F.lit(float(total)) / F.col("of_value"))

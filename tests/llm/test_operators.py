@@ -245,6 +245,17 @@ def test_revealing_words_with_inner_punctuation(spark):
     assert all("<term>, <email>" in left[i] for i, _ in rows[:36])
 
 
+@pytest.mark.parametrize("changed", [False, True])
+def test_copies_hide_no_revealing_word(spark, changed):
+    # An invented person beside an invented address; one text is there many times, also with another ending.
+    rng = random.Random(7)
+    rows = [(i, f"{words(rng, 8)} Zorblatt zb@example.org {words(rng, 8)}") for i in range(10)]
+    rows += [(100 + i, rows[0][1] + (f"\n{words(rng, 3)}" if changed else "")) for i in range(300)]
+    rows += [(1000 + i, words(rng, 200)) for i in range(20)]
+    left = {r.doc_id: r.text for r in replace_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert len(left) == len(rows) and not any("Zorblatt" in text for text in left.values())
+
+
 def test_linked_vectors(spark):
     rng = random.Random(5)
     unit = [[rng.gauss(0, 1) for _ in range(8)] for _ in range(12)]
