@@ -54,7 +54,7 @@ def benchmark_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
 def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """For each document: how many of its words lie in a benchmark window, and of which items.
 
-    Returns one row for each input row with doc_id, n_words, n_hit, n_items,
+    Returns one row for each input row with doc_id, text_key (the text's xxhash64), n_words, n_hit, n_items,
     items (sorted ids as text) and contaminated. A null text has no words; a
     null text in ``benchmark`` gives no window, and an item without an id
     counts for n_hit alone. Rows that share a doc_id are told apart by their
@@ -125,6 +125,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
         .join(hit_words.join(hit_items, key), key, "left")
         .select(
             F.nullif("doc_id", F.lit(_NO_ID)).alias("doc_id"),
+            "text_key",
             F.col("n_words").cast("long").alias("n_words"),
             F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
             F.size(F.coalesce("items", no_items)).cast("long").alias("n_items"),
@@ -135,12 +136,11 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """``documents`` without the rows whose text holds a benchmark window.
-
-    Rows without a doc_id are kept only if no such row is contaminated.
-    """
-    bad = find_contamination(documents, benchmark, window).where("contaminated").select(F.col("doc_id").alias("bad_id")).distinct()
-    return documents.join(bad, F.col("doc_id").eqNullSafe(F.col("bad_id")), "left_anti")
+    """``documents`` without the rows whose text holds a benchmark window, whatever other rows share their doc_id."""
+    bad = find_contamination(documents, benchmark, window).where("contaminated")
+    bad = bad.select(F.col("doc_id").alias("bad_id"), F.col("text_key").alias("bad_key")).distinct()
+    same = documents["doc_id"].eqNullSafe(F.col("bad_id")) & (F.xxhash64(documents["text"]) == F.col("bad_key"))
+    return documents.join(bad, same, "left_anti")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -266,12 +266,23 @@ def link_documents(documents: DataFrame, shingle: int = SHINGLE, percent: int =
 def drop_near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """``documents`` with one row of each group of near duplicates: the one with the smallest doc_id.
 
-    Rows without a doc_id stay, and so do texts without words.
+    Rows without a doc_id stay, and so do texts without words. Different texts
+    that share a doc_id are documents of their own.
     """
-    linked = link_documents(documents, shingle, percent).where("component_id <> doc_id").select(F.col("doc_id").alias("_copy")).distinct()
-    left = documents.join(linked, documents["doc_id"] == F.col("_copy"), "left_anti")
-    named, unnamed = left.where(left["doc_id"].isNotNull()), left.where(left["doc_id"].isNull())
-    return named.dropDuplicates(["doc_id"]).unionByName(unnamed)
+    key = F.xxhash64("text")
+    shared = documents.where("doc_id is not null").groupBy(F.col("doc_id").alias("_shared")).agg(F.min(key).alias("_first"), F.max(key).alias("_last"))
+    shared = stored(shared.where("_first <> _last").drop("_last"), "shared-ids")
+    rows = documents.withColumn("_id", F.col("doc_id").cast("long"))
+    if not shared.isEmpty():
+        # One of the texts keeps the doc_id; the others get a number made from both.
+        own = F.xxhash64("doc_id", key).bitwiseAND(F.lit(2**63 - 1))
+        rows = documents.join(shared, documents["doc_id"] == F.col("_shared"), "left")
+        rows = rows.withColumn("_id", F.when(key != F.col("_first"), own).otherwise(F.col("doc_id").cast("long"))).drop("_shared", "_first")
+    linked = link_documents(rows.select(F.col("_id").alias("doc_id"), "text"), shingle, percent)
+    linked = linked.where("component_id <> doc_id").select(F.col("doc_id").alias("_copy")).distinct()
+    left = rows.join(linked, F.col("_id") == F.col("_copy"), "left_anti")
+    named, unnamed = left.where("_id is not null"), left.where("_id is null")
+    return named.dropDuplicates(["_id"]).unionByName(unnamed).drop("_id")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -187,6 +187,18 @@ def test_contamination(spark, docs):
     assert not any(r.contaminated for r in find_contamination(docs, benchmark.limit(0)).collect())
 
 
+def test_clean_rows_stay_beside_others_of_their_id(spark):
+    rng = random.Random(9)
+    texts = [words(rng, 40) for _ in range(6)]
+    rows = [(None, texts[0]), (None, texts[1]), (7, texts[0]), (7, texts[2]), (7, texts[3]), (3, f"{texts[3]} end"), (8, texts[4]), (8, texts[4])]
+    shared = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, texts[0])], "item_id long, text string")
+    left = drop_contaminated(shared, benchmark).collect()
+    assert in_order(left) == in_order([r for r in rows if r[1] != texts[0]])
+    left = drop_near_duplicates(shared).collect()
+    assert in_order(left) == in_order([*rows[:4], *rows[5:7]])
+
+
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
