@@ -202,21 +202,24 @@ def revealing_terms(near: DataFrame, documents: DataFrame, total: int) -> DataFr
     surroundings, count once.
     """
     pairs = stored(near.groupBy("value", "word").agg(F.countDistinct("surroundings").alias("both")), "words-beside-values")
-    together = pairs.where(F.col("both") >= MIN_SURROUNDINGS)
-    candidates = stored(together.select("word").distinct(), "revealing-candidates")
-    if candidates.isEmpty():
+    of_value = pairs.groupBy("value").agg(F.sum("both").alias("of_value"))
+    beside = near.groupBy("word").agg(F.countDistinct("text_key", "start").alias("beside"), F.countDistinct("surroundings").alias("different"))
+    beside = beside.select("word", "beside", F.least("beside", "different").alias("different"))
+
+    def discloses(of_word: Column) -> Column:
+        information = F.log(F.lit(float(total)) / F.col("of_value"))
+        shared = F.log(F.col("both") * F.lit(float(total)) / (F.col("of_value") * F.greatest(of_word, F.col("both"))))
+        return (information > 0) & (shared >= DISCLOSURE * information)
+
+    # A word is at least as frequent as it is beside values, which rules out most before the texts are searched.
+    together = pairs.where(F.col("both") >= MIN_SURROUNDINGS).join(of_value, "value").join(beside, "word")
+    together = stored(together.where(discloses(F.col("different"))), "revealing-candidates")
+    candidates = together.select("word").distinct()
+    if together.isEmpty():
         return candidates
     of_text = find_words(documents, candidates).groupBy("text_key", "word").agg(F.max(F.size("starts")).alias("n"))
     anywhere = of_text.groupBy("word").agg(F.sum("n").alias("n"))
-    beside = near.join(candidates, "word").groupBy("word").agg(
-        F.countDistinct("text_key", "start").alias("beside"), F.countDistinct("surroundings").alias("different")
-    )
-    of_word = anywhere.join(beside, "word").select("word", (F.col("n") - F.col("beside") + F.least("beside", "different")).alias("of_word"))
-    of_value = pairs.groupBy("value").agg(F.sum("both").alias("of_value"))
-    rated = together.join(of_word, "word").join(of_value, "value")
-    information = F.log(F.lit(float(total)) / F.col("of_value"))
-    shared = F.log(F.col("both") * F.lit(float(total)) / (F.col("of_value") * F.greatest("of_word", "both")))
-    return rated.where((information > 0) & (shared >= DISCLOSURE * information)).select("word").distinct()
+    return together.join(anywhere, "word").where(discloses(F.col("n") - F.col("beside") + F.col("different"))).select("word").distinct()
 
 
 def find_personal_data(documents: DataFrame) -> DataFrame:
