@@ -46,23 +46,15 @@ class BatchResult:
     quality: DataFrame
 
 
-def run(
-    spark: SparkSession,
-    movies: DataFrame,
-    users: DataFrame,
-    ratings: DataFrame,
-    output_dir: str,
-    num_files: int | None = None,
-) -> BatchResult:
-    """Profile, clean, analyse and write parsed input tables.
+def profile_and_clean(spark: SparkSession, parsed: dict[str, DataFrame]) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The quality report of parsed movies, users and ratings, which is logged too, and the cleaned tables.
 
-    Each parsed table is grouped by its full row once (one scan of the text,
-    one shuffle) and materialised in the checkpoint folder; the profile and
-    the cleaned table both read that grouping, so the raw text is never
-    parsed twice.
+    Each table is grouped by its full row once (one scan of the text, one
+    shuffle) and materialised in the checkpoint folder; the profile and the
+    cleaned table both read that grouping, so the raw text is never parsed
+    twice.
     """
     checkpoint_root(spark)
-    parsed = {"movies": movies, "users": users, "ratings": ratings}
     # The three groupings are independent jobs; submitted from separate
     # threads they run side by side.
     with ThreadPoolExecutor(max_workers=len(parsed)) as pool:
@@ -73,21 +65,31 @@ def run(
         log.info("quality %s.%s: %d null, %d rows, %d duplicates", *row)
 
     distinct = {name: g.drop(quality.MULTIPLICITY) for name, g in grouped.items()}
-    cleaned = {
-        "movies": distinct["movies"],
-        "ratings": cleaning.reject_invalid(distinct["ratings"], valid_rating("rating")),
-        "users": distinct["users"],
-    }
-    paths = write_datasets(cleaned, output_dir, num_files)
-    clean_movies = spark.read.parquet(paths["movies"])
-    clean_ratings = spark.read.parquet(paths["ratings"])
+    return report, distinct | {"ratings": cleaning.reject_invalid(distinct["ratings"], valid_rating("rating"))}
+
 
-    stats = movie_ops.with_rating_stats(clean_movies, movie_ops.rating_stats(clean_ratings))
+def analysed(clean_movies: DataFrame, clean_ratings: DataFrame) -> dict[str, DataFrame]:
+    """The two datasets that follow from the cleaned tables."""
     top = ranking.top_k_per_user(ranking.best_rating_per_pair(clean_ratings), 3)
-    favourites = ranking.favourite_titles(top, clean_movies)
-    paths.update(
-        write_datasets({"movies_with_stats": stats, "top_3_movies_per_user": favourites}, output_dir, num_files)
-    )
+    return {
+        "movies_with_stats": movie_ops.with_rating_stats(clean_movies, movie_ops.rating_stats(clean_ratings)),
+        "top_3_movies_per_user": ranking.favourite_titles(top, clean_movies),
+    }
+
+
+def run(
+    spark: SparkSession,
+    movies: DataFrame,
+    users: DataFrame,
+    ratings: DataFrame,
+    output_dir: str,
+    num_files: int | None = None,
+) -> BatchResult:
+    """Profile, clean, analyse and write parsed input tables."""
+    report, cleaned = profile_and_clean(spark, {"movies": movies, "users": users, "ratings": ratings})
+    paths = write_datasets(cleaned, output_dir, num_files)
+    analyses = analysed(spark.read.parquet(paths["movies"]), spark.read.parquet(paths["ratings"]))
+    paths.update(write_datasets(analyses, output_dir, num_files))
     return BatchResult(paths, dataset_counts(spark, paths), report)
 
 
