@@ -8,10 +8,8 @@ re-reading earlier batches.  Each applied batch writes a new state version
 skipped, so re-running a batch never counts it twice, and a run that stops
 before the ledger row is written simply redoes its version.
 
-``BestPairTable`` stores the best rating per (user, movie) partitioned by a
-hash bucket of the pair.  A merge rewrites only the buckets the batch
-touches (dynamic partition overwrite); taking the best row is idempotent,
-so merging a batch again changes nothing.
+``best_pair_table`` keeps the best rating per (user, movie). A merge appends
+the batch's best rows and leaves the stored ones alone.
 """
 
 from __future__ import annotations
@@ -23,18 +21,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.operators.ranking import best_rating_per_pair
-from reelstats.session import checkpoint_root
+from reelstats.sources.published import GrowingTable
 
 STATE_SCHEMA = "movie_id bigint, n_ratings bigint, sum_rating bigint, max_rating int, min_rating int"
 
 
-def _read_or_none(reader, path: str) -> DataFrame | None:
-    """``reader.parquet(path)`` (a session or a DataFrameReader), or None if
-    the path does not exist."""
-    if isinstance(reader, SparkSession):
-        reader = reader.read
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if the path does not exist."""
     try:
-        return reader.parquet(path)
+        return spark.read.parquet(path)
     except AnalysisException as exc:
         if exc.getCondition() == "PATH_NOT_FOUND":
             return None
@@ -121,55 +116,11 @@ class MovieStatsStore:
         return finish_partials(self.state(spark))
 
 
-BUCKET = "_bucket"
-BEST_PAIR_SCHEMA = f"user_id bigint, movie_id bigint, rating int, rated_at bigint, {BUCKET} int"
-
-
-class BestPairTable:
-    """Best rating per (user_id, movie_id), partitioned by a hash bucket."""
-
-    def __init__(self, path: str, buckets: int = 64):
-        self.path = path
-        self.buckets = buckets
-
-    def _bucketed(self, df: DataFrame) -> DataFrame:
-        return df.withColumn(BUCKET, F.pmod(F.xxhash64("user_id", "movie_id"), F.lit(self.buckets)).cast("int"))
-
-    def _by_bucket(self, df: DataFrame) -> DataFrame:
-        # One task per bucket, so each bucket folder gets one file.
-        return df.repartition(self.buckets, BUCKET)
-
-    def create(self, clean: DataFrame) -> None:
-        best = self._bucketed(best_rating_per_pair(clean))
-        self._by_bucket(best).write.mode("overwrite").partitionBy(BUCKET).parquet(self.path)
-
-    def _stored(self, spark: SparkSession) -> DataFrame:
-        # The declared schema also reads a table that has no bucket yet; a
-        # table that was never written reads as empty.
-        stored = _read_or_none(spark.read.schema(BEST_PAIR_SCHEMA), self.path)
-        return stored if stored is not None else spark.createDataFrame([], BEST_PAIR_SCHEMA)
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        return self._stored(spark).drop(BUCKET)
-
-    def merge(self, spark: SparkSession, batch: DataFrame) -> None:
-        """Upsert valid batch rows: per pair keep the best of the stored row
-        and the batch rows.  Only the buckets the batch touches are read and
-        replaced."""
-        incoming = self._bucketed(best_rating_per_pair(batch))
-        touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
-        if not touched:
-            return
-        stored = self._stored(spark).where(F.col(BUCKET).isin(touched)).drop(BUCKET)
-        merged = self._bucketed(best_rating_per_pair(stored.unionByName(incoming.drop(BUCKET))))
-        # Materialise in the shared checkpoint folder before replacing the
-        # buckets the merge reads from.
-        checkpoint_root(spark)
-        merged = merged.checkpoint(eager=True)
-        (
-            self._by_bucket(merged)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
-            .parquet(self.path)
-        )
+def best_pair_table(path: str) -> GrowingTable:
+    """The best rating per (user_id, movie_id), updated batch by batch.
+
+    Takes valid ratings. A merge (``add``) writes the best rows of its batch,
+    whatever the table's size; of all rows of a pair the best is chosen on
+    reading.
+    """
+    return GrowingTable(path, "user_id bigint, movie_id bigint, rating int, rated_at bigint", best_rating_per_pair)

@@ -6,13 +6,11 @@ rating lines, parsed and cleaned on their own.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from reelstats.functions.columns import valid_rating
 from reelstats.operators import cleaning
-from reelstats.operators.incremental import BestPairTable, MovieStatsStore
+from reelstats.operators.incremental import MovieStatsStore, best_pair_table
 from reelstats.plans import inputs
 from reelstats.plans.line_reports import PARSE_RATING_LINES_SQL, parse_rating_lines
 from reelstats.session import work_dir
@@ -30,10 +28,9 @@ def incremental_movie_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_rating_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best rating per pair over the ratings table, then upserted with the
     valid delivered rating lines."""
-    table = BestPairTable(os.path.join(work_dir(spark, "merge_rating_batches"), "best_rating_per_pair"))
-    table.create(inputs.clean_ratings(spark, data_dir))
-    batch = parse_rating_lines(spark, data_dir)
-    table.merge(spark, batch.where(valid_rating("rating")))
+    table = best_pair_table(work_dir(spark, "merge_rating_batches"))
+    table.replace(inputs.clean_ratings(spark, data_dir))
+    table.add(parse_rating_lines(spark, data_dir).where(valid_rating("rating")))
     return table.read(spark)
 
 

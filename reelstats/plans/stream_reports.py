@@ -61,7 +61,7 @@ def stream_top3_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's three favourite movies maintained over a ratings stream."""
     paths = StreamPaths(work_dir(spark, "stream_top3_per_user"))
     _wait(rating_streams.start_top3_per_user(_ratings(spark, data_dir), paths))
-    return SnapshotTable(paths["top3_per_user"]).read(spark, rating_streams.TOP3_SCHEMA)
+    return rating_streams.favourites_table(paths["top3_per_user"]).read(spark)
 
 
 def stream_avg_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:

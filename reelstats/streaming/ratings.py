@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reelstats.functions.columns import utc_day, valid_rating
 from reelstats.operators import cleaning, ranking, segments
 from reelstats.schemas import RATINGS
+from reelstats.sources.published import GrowingTable
 from reelstats.streaming.seen import RATING_COLUMNS, SeenRatings
 from reelstats.streaming.snapshots import SnapshotTable
 
@@ -140,33 +141,26 @@ def start_avg_rating_summary(
     return _start_folded(ratings, paths, "avg_rating_summary", ["dimension", "segment"], summary, available_now)
 
 
-TOP3_SCHEMA = "user_id bigint, movie_id bigint, rating int, rated_at bigint, rank int"
+def favourites_table(path: str, k: int = 3) -> GrowingTable:
+    """Each user's k favourites among all valid ratings added to the table.
+
+    A pair's preference (rating, then earliest time) only improves as rows
+    arrive, so a favourite is also one of the batch that brought its best
+    rating, and the favourites of every batch are all that is needed.
+    """
+    schema = "user_id bigint, movie_id bigint, rating int, rated_at bigint, rank int"
+    return GrowingTable(path, schema, lambda rows: ranking.top_k_per_user(ranking.best_rating_per_pair(rows), k))
 
 
 def start_top3_per_user(ratings: DataFrame, paths: StreamPaths, k: int = 3, available_now: bool = True) -> StreamingQuery:
-    """Maintain each user's k favourites.
-
-    A pair's preference key (rating, then earliest time) only improves as
-    rows arrive, so a movie that is not in a user's top k can enter it only
-    through a new row.  Each batch therefore needs just the stored top k
-    and the batch's own rows: it picks the best row per pair among both and
-    ranks again.  The stored top k is the snapshot table, so the query keeps
-    no other state and a replayed batch rewrites the same snapshot.
+    """Maintain each user's k favourites in ``favourites_table(paths["top3_per_user"], k)``.
+
+    Each batch writes its own favourites; a replayed batch changes nothing.
     """
-    table = SnapshotTable(paths["top3_per_user"])
+    table = favourites_table(paths["top3_per_user"], k)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        last = table.last_batch(spark)
-        if last is not None and batch_id <= last:
-            return  # replay of a committed batch after a restart
-        previous = table.read(spark, TOP3_SCHEMA)
-        rows = batch.where(valid_rating("rating")).select(*RATING_COLUMNS)
-        candidates = previous.select(*RATING_COLUMNS).unionByName(rows)
-        table.write(ranking.top_k_per_user(ranking.best_rating_per_pair(candidates), k), batch_id)
-
-    writer = (
-        ratings.writeStream.option("checkpointLocation", paths["_checkpoint_top3_per_user"])
-        .foreachBatch(merge)
-    )
+        table.add(batch.where(valid_rating("rating")).select(*RATING_COLUMNS))
+
+    writer = ratings.writeStream.option("checkpointLocation", paths["_checkpoint_top3_per_user"]).foreachBatch(merge)
     return apply_trigger(writer, available_now).start()

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from reelstats.functions.columns import valid_rating
@@ -222,16 +223,38 @@ def test_incremental_statistics_ignore_a_rerun_and_batch_order(spark, scratch_di
 
 
 def test_merge_keeps_the_best_row_and_is_idempotent(spark, scratch_dir):
-    from reelstats.operators.incremental import BestPairTable
+    from reelstats.operators.incremental import best_pair_table
 
-    table = BestPairTable(os.path.join(scratch_dir, "best"), buckets=4)
-    table.create(ratings(spark, [(1, 1, 3, 10), (1, 2, 5, 10), (None, 3, 4, None)]))
-    batch = ratings(spark, [(1, 1, 4, 20), (1, 2, 5, 5), (2, 2, 1, 1), (None, 3, 4, 1)])
-    table.merge(spark, batch)
+    table = best_pair_table(os.path.join(scratch_dir, "best"))
+    table.replace(ratings(spark, [(1, 1, 3, 10), (1, 2, 5, 10), (None, 3, 4, None)]))
+    batch = ratings(spark, [(1, 1, 4, 20), (1, 2, 5, 5), (2, 2, 1, 1), (None, 3, 4, 1), (1, 1, 2, 3)])
+    table.add(batch)
     expected = [(1, 1, 4, 20), (1, 2, 5, 5), (2, 2, 1, 1), (None, 3, 4, None)]
     assert_same_rows(spark_rows(table.read(spark)), expected, "merged")
-    table.merge(spark, batch)
+    # The merge wrote one row for each pair of its batch and left the three stored ones alone.
+    assert table.stored(spark).count() == 3 + 4
+    table.add(batch)
     assert_same_rows(spark_rows(table.read(spark)), expected, "merged twice")
+    table.compact(spark)
+    assert_same_rows(spark_rows(table.stored(spark)), expected, "compacted")
+
+
+def test_stopped_compaction_loses_nothing(spark, scratch_dir, monkeypatch):
+    from reelstats.operators.incremental import best_pair_table
+    from reelstats.sources.published import PublishedFolder
+
+    table = best_pair_table(os.path.join(scratch_dir, "best"))
+    table.replace(ratings(spark, [(1, 1, 3, 10)]))
+    table.add(ratings(spark, [(1, 1, 4, 20), (2, 1, 1, 1)]))
+    with monkeypatch.context() as patch:
+        patch.setattr(PublishedFolder, "switch", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            table.compact(spark)
+    table.add(ratings(spark, [(3, 1, 2, 1)]))
+    expected = [(1, 1, 4, 20), (2, 1, 1, 1), (3, 1, 2, 1)]
+    assert_same_rows(spark_rows(table.read(spark)), expected, "after the stop")
+    table.compact(spark)
+    assert_same_rows(spark_rows(table.read(spark)), expected, "compacted")
 
 
 def test_absurd_times_do_not_fail(spark):
@@ -272,8 +295,9 @@ def test_salted_join_with_more_hot_keys_than_salted(spark):
 
 
 def test_merge_into_a_new_table(spark, scratch_dir):
-    from reelstats.operators.incremental import BestPairTable
+    from reelstats.operators.incremental import best_pair_table
 
-    table = BestPairTable(os.path.join(scratch_dir, "fresh"), buckets=4)
-    table.merge(spark, ratings(spark, [(1, 1, 3, 10), (1, 1, 4, 20)]))
+    table = best_pair_table(os.path.join(scratch_dir, "fresh"))
+    assert table.read(spark).count() == 0
+    table.add(ratings(spark, [(1, 1, 3, 10), (1, 1, 4, 20)]))
     assert spark_rows(table.read(spark)) == [(1, 1, 4, 20)]

@@ -3,6 +3,7 @@ computation over all rows, with nothing lost or doubled."""
 
 from __future__ import annotations
 
+import glob
 import os
 from collections import defaultdict
 
@@ -10,6 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from reelstats.schemas import RATINGS
 from reelstats.streaming import lines as line_streams
 from reelstats.streaming import ratings as rating_streams
 from reelstats.streaming.ratings import StreamPaths
@@ -111,9 +113,22 @@ def test_clean_stream_survives_restart(spark, scratch_dir):
     assert_same_rows(spark_rows(spark.read.parquet(paths["quarantine"])), quarantined, "quarantine")
 
 
+def test_seen_ratings_of_a_replayed_batch(spark, scratch_dir):
+    seen = SeenRatings(os.path.join(scratch_dir, "seen"))
+    batches = [spark.createDataFrame(rows, RATINGS) for rows in FILES]
+    new = [sorted(spark_rows(seen.add(batch, i)), key=repr) for i, batch in enumerate(batches)]
+    assert sum(map(len, new)) == len(_clean(ALL))
+    assert sorted(spark_rows(seen.add(batches[2], 2)), key=repr) == new[2]
+    files = glob.glob(os.path.join(scratch_dir, "seen", "slot=0", "rows", "month=*", "*.parquet"))
+    assert len(files) <= 8
+    seen.compact(spark)
+    assert_same_rows(spark_rows(seen.read(spark)), _clean(ALL), "compacted")
+    assert seen.add(batches[0], 3).count() == 0
+
+
 def test_top3_stream_survives_restart(spark, scratch_dir):
     paths = _run_in_two_parts(spark, scratch_dir, lambda s, p: _as_list(rating_streams.start_top3_per_user(s, p)))
-    result = SnapshotTable(paths["top3_per_user"]).read(spark)
+    result = rating_streams.favourites_table(paths["top3_per_user"]).read(spark)
     assert_same_rows(spark_rows(result), _top3(ALL), "top3")
 
 
