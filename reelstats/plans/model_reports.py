@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.operators import biases, recommend
+from reelstats.operators import biases, recommend, tastes
 from reelstats.plans import inputs
 
 # 2004-07-01 00:00:00 UTC in epoch seconds: the train/test boundary.
@@ -54,3 +54,14 @@ def recommend_top10_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten unseen movies per training user, by recency-weighted training popularity."""
     train, _ = split_by_time(complete_clean_ratings(spark, data_dir))
     return recommend.recommend_unseen(train, recommend.popularity_scores(train, POPULARITY_HALF_LIFE_DAYS), 10)
+
+
+def taste_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten taste numbers and a base for every user and movie, learned on earlier ratings."""
+    train, _ = split_by_time(complete_clean_ratings(spark, data_dir))
+    return tastes.taste_profiles(train, biases.fit_biases(train, reg=BIAS_REG))
+
+
+def taste_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user of earlier ratings in one of eight groups of like taste."""
+    return tastes.taste_groups(taste_profiles(spark, data_dir))

@@ -19,7 +19,7 @@ def plan_text(df) -> str:
 def _sql_jobs():
     jobs = []
     for info in pkgutil.iter_modules(reelstats.plans.__path__):
-        if info.name in ("stream_reports", "incremental_reports", "writes", "batch_job", "model_reports"):
+        if info.name in ("stream_reports", "incremental_reports", "writes", "batch_job", "model_reports", "deliveries"):
             continue
         module = importlib.import_module(f"reelstats.plans.{info.name}")
         for attr in dir(module):

@@ -7,6 +7,7 @@ import pytest
 from reelstats.plans import cli
 
 SCHEMAS = {
+    "apply_delivery": "dataset string, n_before bigint, n_added bigint, n_removed bigint, n_after bigint",
     "approx_distinct_raters_per_movie": "movie_id bigint, n_ratings bigint, est_users bigint",
     "approx_median_rating_per_movie": "movie_id bigint, n_ratings bigint, median_rating int",
     "approx_most_rated_movies": "movie_id bigint, est_ratings bigint",
@@ -26,6 +27,7 @@ SCHEMAS = {
     "conflicting_keys": "table_name string, id bigint, n_versions bigint",
     "demographic_summary": "dimension string, segment string, n_users bigint",
     "distinct_raters_by_segment": "age int, n_users bigint, n_movies bigint, n_ratings bigint",
+    "erase_inactive_users": "dataset string, n_before bigint, n_added bigint, n_removed bigint, n_after bigint",
     "drop_duplicate_rows": "user_id bigint, movie_id bigint, rating int, rated_at bigint",
     "duplicate_count": "table_name string, n_duplicates bigint",
     "gender_rating_gap": "movie_id bigint, n_f bigint, avg_f double, n_m bigint, avg_m double, gap double",
@@ -34,6 +36,7 @@ SCHEMAS = {
     "latest_rating_per_pair": "user_id bigint, movie_id bigint, rating int, rated_at bigint",
     "merge_rating_batches": "user_id bigint, movie_id bigint, rating int, rated_at bigint",
     "movie_genres": "movie_id bigint, genre string",
+    "movie_standing_at_rating": "user_id bigint, movie_id bigint, rating int, rated_at bigint, n_before bigint, avg_before double",
     "movie_popularity_rank": "movie_id bigint, n_ratings bigint, n_users bigint, popularity_rank int",
     "movies_with_stats": "movie_id bigint, title string, genres string, max_rating int, min_rating int, avg_rating double",
     "null_counts": "table_name string, column_name string, n_null bigint",
@@ -48,6 +51,9 @@ SCHEMAS = {
     "preferences_head": "position int, movie_id bigint, age int, avg_rating double, title string, genres string",
     "quality_report": "table_name string, column_name string, n_null bigint, n_rows bigint, n_duplicates bigint",
     "quarantine_invalid_ratings": "user_id bigint, movie_id bigint, rating int, rated_at bigint, reason string",
+    "rater_reliability": "kind string, id bigint, n_ratings bigint, value double",
+    "rater_retention": "cohort string, months_later int, n_users bigint, n_active bigint, retention double",
+    "rating_sessions": "user_id bigint, started_at bigint, ended_at bigint, n_ratings bigint, n_movies bigint, avg_rating double",
     "rating_biases": "kind string, id bigint, bias double, mu double",
     "rating_distribution": "movie_id bigint, rating int, n_ratings bigint",
     "rating_stats": "movie_id bigint, max_rating int, min_rating int, avg_rating double",
@@ -63,6 +69,8 @@ SCHEMAS = {
     "stream_rating_lines": "line_id bigint, user_id bigint, movie_id bigint, rating int, rated_at bigint",
     "stream_ratings_per_day": "day date, n_ratings bigint, avg_rating double",
     "stream_top3_per_user": "user_id bigint, movie_id bigint, rating int, rated_at bigint, rank int",
+    "taste_groups": "user_id bigint, taste_group int",
+    "taste_profiles": "kind string, id bigint, base double, factors array<double>",
     "table_shape": "table_name string, n_rows bigint, n_columns int",
     "top3_titles": "user_id bigint, title string, rating int",
     "top_k_per_user": "user_id bigint, movie_id bigint, rating int, rated_at bigint, rank int",
