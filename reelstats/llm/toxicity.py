@@ -21,10 +21,12 @@ from reelstats.llm.tables import read_table
 #: Labelled documents that the model is fitted on, at most.
 SAMPLE_ROWS = 20_000
 
-#: Terms are hashed to so many features. Used are those whose presence in the sample texts
-#: depends on the label (chi-squared of one degree of freedom, 0.1 percent level).
+#: Terms are hashed to so many features. A term gets a weight of its own if its presence in the
+#: sample texts depends on the label (chi-squared of one degree of freedom, 0.1 percent level), and
+#: a vector also if it is in this share of the texts, whatever it tells by itself.
 FEATURES = 1 << 20
 MIN_CHI_SQUARED = 10.8
+MIN_SHARE = 0.01
 RANK = 4
 EPOCHS = 20
 BATCH = 128
@@ -70,7 +72,9 @@ class FactorizationMachine:
         if len(texts) == 0:
             return self
         text, feature = presence(_terms, hashing.encode(texts), FEATURES)
-        kept = np.flatnonzero(_chi_squared(text, feature, labels) >= MIN_CHI_SQUARED)
+        telling = _chi_squared(text, feature, labels) >= MIN_CHI_SQUARED
+        kept = np.flatnonzero(telling | (np.bincount(feature, minlength=FEATURES) >= max(2, MIN_SHARE * len(labels))))
+        telling = telling[kept]
         self.index[kept] = np.arange(len(kept))
         feature = self.index[feature]
         text, feature = text[feature >= 0], feature[feature >= 0]
@@ -92,7 +96,7 @@ class FactorizationMachine:
                 step_v = np.stack([np.bincount(at, pull[:, k], len(used)) for k in range(RANK)], axis=1) + 1e-2 * self.vectors[used]
                 seen_w[used] += step_w**2
                 seen_v[used] += step_v**2
-                self.weights[used] -= 0.2 * step_w / np.sqrt(seen_w[used])
+                self.weights[used] -= telling[used] * 0.2 * step_w / np.sqrt(seen_w[used])
                 self.vectors[used] -= 0.02 * step_v / np.sqrt(seen_v[used])
                 self.bias -= 0.01 * float(error.sum())
         return self
