@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.functions.columns import utc_day
-from reelstats.operators.skew import join_per_key
+from reelstats.session import checkpoint_root
 
 
 def user_activity_profile(clean: DataFrame) -> DataFrame:
@@ -36,23 +36,19 @@ def user_activity_profile(clean: DataFrame) -> DataFrame:
     )
 
 
-def user_normalized_ratings(clean: DataFrame, hot_rows: int = 1_000_000) -> DataFrame:
+def user_normalized_ratings(clean: DataFrame) -> DataFrame:
     """Every clean rating of a non-null user with ``user_mean`` and
     ``z_score`` (population standard deviation; null when it is 0).
 
-    The per-user moments are an aggregate joined back to the ratings; a
-    window partitioned by user would put a hot user's rows in one task, so
-    the join splits users with more than ``hot_rows`` ratings over several
-    tasks instead.
+    The per-user moments are kept in the checkpoint folder and joined back to
+    the ratings. Read from there, they are an ordinary join side, and adaptive
+    execution can split the ratings of a hot user.
     """
+    checkpoint_root(clean.sparkSession)
     rows = clean.where(F.col("user_id").isNotNull())
-    moments = rows.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("_n"), F.avg("rating").alias("user_mean"), F.stddev_pop("rating").alias("_sd")
-    )
+    moments = rows.groupBy("user_id").agg(F.avg("rating").alias("user_mean"), F.stddev_pop("rating").alias("_sd")).checkpoint()
     z = F.when(F.col("_sd") != 0, (F.col("rating") - F.col("user_mean")) / F.col("_sd"))
-    return join_per_key(rows, moments, "user_id", "_n", hot_rows=hot_rows).select(
-        "user_id", "movie_id", "rating", "rated_at", "user_mean", z.alias("z_score")
-    )
+    return rows.join(moments, "user_id").select("user_id", "movie_id", "rating", "rated_at", "user_mean", z.alias("z_score"))
 
 
 def _period_report(clean: DataFrame, period) -> DataFrame:
@@ -66,10 +62,10 @@ def _period_report(clean: DataFrame, period) -> DataFrame:
 
 
 def ratings_per_month(clean: DataFrame) -> DataFrame:
-    """``month ('YYYY-MM', UTC), n_ratings, n_users, avg_rating``."""
+    """``month ('YYYY-MM', UTC), n_ratings, n_users, avg_rating``; times beyond the date range are left out."""
     day = utc_day("rated_at")
     month = F.format_string("%04d-%02d", F.year(day), F.month(day))
-    return _period_report(clean, month).select(F.col("_p").alias("month"), "n_ratings", "n_users", "avg_rating")
+    return _period_report(clean.where(day.isNotNull()), month).select(F.col("_p").alias("month"), "n_ratings", "n_users", "avg_rating")
 
 
 def repeat_ratings(clean: DataFrame) -> DataFrame:

@@ -2,18 +2,17 @@
 
 The biases minimise
     sum over rows (rating - mu - b_u - b_i)^2 + reg * (sum b_u^2 + sum b_i^2)
-with mu the mean rating.  Setting the gradient to zero gives a sparse,
-symmetric positive definite system A x = g over all user and movie biases:
-    (n_u + reg) b_u + sum over u's rows of b_i = sum over u's rows of (r - mu)
-and the same with users and movies swapped.  It is solved with
-Jacobi-preconditioned conjugate gradients.  Every vector is a DataFrame
-with one row per user and per movie; the product A p joins the (user,
-movie) pair counts with p and aggregates, so the ratings never leave the
-cluster and only a few scalars per iteration reach the driver.
-
-A's smallest eigenvalue is at least ``reg`` (the unregularised part is a
-Gram matrix), so ||x - x*|| <= ||residual|| / reg.  Iterating until the
-residual norm is below ``tol * reg`` bounds every bias error by ``tol``.
+with mu the mean rating. For given movie biases the best user biases are
+    b_u = (sum over u's rows of (r - mu - b_i)) / (n_u + reg),
+so they are put into the equations of the movies. What remains is a symmetric
+positive definite system over the movies alone, which conjugate gradients
+solve. Every vector is a DataFrame with one row per movie; a product with the
+matrix goes from movies to users and back over the (user, movie) pair counts.
+Only three scalars per iteration reach the driver.
+
+The system's smallest eigenvalue is at least ``reg``, so the error is at most
+||residual|| / reg. Iterating until the residual norm is below ``tol * reg``
+bounds the error of every bias by ``tol``.
 """
 
 from __future__ import annotations
@@ -21,7 +20,6 @@ from __future__ import annotations
 import logging
 import math
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,36 +36,14 @@ def pair_counts(rows: DataFrame, mu: float) -> DataFrame:
     )
 
 
-def _initial_vectors(pairs: DataFrame, reg: float) -> DataFrame:
-    def side(key: str, kind: str) -> DataFrame:
-        return pairs.groupBy(F.col(key).alias("id")).agg(
-            (F.sum("c") + F.lit(reg)).alias("d"), F.sum("g").alias("rhs")
-        ).withColumn("kind", F.lit(kind))
+def _through_users(pairs: DataFrame, movies: DataFrame, column: str, reg: float) -> DataFrame:
+    """``movie_id, back``: a movie vector brought to the users' biases and back to the movies."""
+    users = pairs.join(movies.select("movie_id", column), "movie_id").groupBy("user_id")
+    users = users.agg((F.sum(F.col("c") * F.col(column)) / (F.sum("c") + reg)).alias("b"))
+    return pairs.join(users, "user_id").groupBy("movie_id").agg(F.sum(F.col("c") * F.col("b")).alias("back"))
 
-    v = side("user_id", "user").unionByName(side("movie_id", "movie"))
-    # x = 0, so the residual is the right-hand side; p = z = M^-1 r.
-    return v.select(
-        "kind", "id", "d",
-        F.lit(0.0).alias("x"),
-        F.col("rhs").alias("r"),
-        (F.col("rhs") / F.col("d")).alias("p"),
-    )
-
-
-def _times_coupling(pairs: DataFrame, v: DataFrame) -> DataFrame:
-    """``kind, id, cp``: the off-diagonal part of A applied to p."""
-    pu = v.where(F.col("kind") == "user").select(F.col("id").alias("user_id"), F.col("p").alias("pu"))
-    pm = v.where(F.col("kind") == "movie").select(F.col("id").alias("movie_id"), F.col("p").alias("pm"))
-    joined = pairs.join(pu, "user_id").join(pm, "movie_id")
-    spread = joined.select(
-        F.expr("stack(2, 'user', user_id, c * pm, 'movie', movie_id, c * pu) AS (kind, id, cp)")
-    )
-    return spread.groupBy("kind", "id").agg(F.sum("cp").alias("cp"))
 
-
-def fit_biases(
-    clean: DataFrame, reg: float = 10.0, tol: float = 1e-7, max_iter: int = 1000
-) -> DataFrame:
+def fit_biases(clean: DataFrame, reg: float = 10.0, tol: float = 1e-7, max_iter: int = 1000) -> DataFrame:
     """``kind ('user' or 'movie'), id, bias, mu`` for clean rows with both ids.
 
     Raises if the solver has not reached ``tol`` after ``max_iter`` steps
@@ -76,49 +52,40 @@ def fit_biases(
     spark = clean.sparkSession
     checkpoint_root(spark)
     rows = clean.where(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull())
-    mu_row = rows.agg(F.avg("rating")).first()
-    if mu_row is None or mu_row[0] is None:
+    mu = rows.agg(F.avg("rating")).first()[0]
+    if mu is None:
         return spark.createDataFrame([], "kind string, id bigint, bias double, mu double")
-    mu = float(mu_row[0])
-    # Partitioned by user once and cached: the cached relation keeps that
-    # partitioning, so each iteration joins the user vector without shuffling
-    # the pair table again (a lost block is recomputed from its lineage).  A
-    # user's pairs are bounded by the catalogue size.  An explicit partition
-    # count keeps adaptive execution from coalescing the partitioning away.
-    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    pairs = pair_counts(rows, mu).repartition(n_parts, "user_id").persist(StorageLevel.MEMORY_AND_DISK)
-    v = _initial_vectors(pairs, reg).checkpoint(eager=True)
-    rz = v.agg(F.sum(F.col("r") * F.col("r") / F.col("d"))).first()[0] or 0.0
-    rr = v.agg(F.sum(F.col("r") * F.col("r"))).first()[0] or 0.0
-    iteration = 0
-    while math.sqrt(rr) > tol * reg:
-        if iteration >= max_iter:
-            raise RuntimeError(f"bias solver did not converge: residual {math.sqrt(rr):.3g}")
-        iteration += 1
-        q = v.join(_times_coupling(pairs, v), ["kind", "id"], "left").withColumn(
-            "q", F.col("d") * F.col("p") + F.coalesce(F.col("cp"), F.lit(0.0))
-        ).drop("cp")
-        q = q.checkpoint(eager=True)
-        pq = q.agg(F.sum(F.col("p") * F.col("q"))).first()[0]
-        alpha = rz / pq
-        stepped = q.select(
-            "kind", "id", "d", "p",
-            (F.col("x") + F.lit(alpha) * F.col("p")).alias("x"),
-            (F.col("r") - F.lit(alpha) * F.col("q")).alias("r"),
-        )
-        sums = stepped.agg(
-            F.sum(F.col("r") * F.col("r")).alias("rr"), F.sum(F.col("r") * F.col("r") / F.col("d")).alias("rz")
-        ).first()
-        rr, rz_new = sums["rr"], sums["rz"]
-        beta = rz_new / rz if rz else 0.0
-        rz = rz_new
-        v = stepped.select(
-            "kind", "id", "d", "x", "r", (F.col("r") / F.col("d") + F.lit(beta) * F.col("p")).alias("p")
-        )
+    pairs = pair_counts(rows, mu).checkpoint()
+    offsets = pairs.groupBy("user_id").agg((F.sum("g") / (F.sum("c") + reg)).alias("b"))
+    movies = pairs.join(offsets, "user_id").groupBy("movie_id").agg(
+        (F.sum("c") + reg).alias("d"), F.sum(F.col("g") - F.col("c") * F.col("b")).alias("r")
+    )
+    # x = 0, so the residual r is the right-hand side. z is r divided by the diagonal d, p and s
+    # are the direction and its product with the matrix, and w that of z.
+    v = movies.select("movie_id", "d", F.lit(0.0).alias("x"), "r", (F.col("r") / F.col("d")).alias("z"), F.lit(0.0).alias("p"), F.lit(0.0).alias("s"))
+    rz_before, step = None, None
+    for iteration in range(max_iter + 1):
+        v = v.join(_through_users(pairs, v, "z", reg), "movie_id").withColumn("w", F.col("d") * F.col("z") - F.col("back")).drop("back").checkpoint()
+        r, z, w = F.col("r"), F.col("z"), F.col("w")
+        rr, rz, wz = v.agg(F.sum(r * r), F.sum(r * z), F.sum(w * z)).first()
+        if math.sqrt(rr) <= tol * reg:
+            break
+        turn = 0.0 if rz_before is None else rz / rz_before
+        step = rz / (wz - (turn * rz / step if turn else 0.0))
+        rz_before = rz
+        v = v.select("movie_id", "d", "x", "r", (z + turn * F.col("p")).alias("p"), (w + turn * F.col("s")).alias("s"))
+        v = v.select("movie_id", "d", (F.col("x") + step * F.col("p")).alias("x"), (r - step * F.col("s")).alias("r"), "p", "s")
+        v = v.withColumn("z", r / F.col("d"))
+    else:
+        raise RuntimeError(f"bias solver did not converge: residual {math.sqrt(rr):.3g}")
     log.info("bias solver converged after %d iterations (residual %.3g)", iteration, math.sqrt(rr))
-    result = v.select("kind", "id", F.col("x").alias("bias"), F.lit(mu).alias("mu")).checkpoint(eager=True)
-    pairs.unpersist()
-    return result
+    found = v.select("movie_id", F.col("x").alias("bias"))
+    users = pairs.join(found, "movie_id").groupBy("user_id")
+    users = users.agg((F.sum(F.col("g") - F.col("c") * F.col("bias")) / (F.sum("c") + reg)).alias("bias"))
+    both = users.select(F.lit("user").alias("kind"), F.col("user_id").alias("id"), "bias").unionByName(
+        found.select(F.lit("movie").alias("kind"), F.col("movie_id").alias("id"), "bias")
+    )
+    return both.withColumn("mu", F.lit(float(mu))).checkpoint()
 
 
 def predict(rows: DataFrame, biases: DataFrame, low: float = 1.0, high: float = 5.0) -> DataFrame:

@@ -48,20 +48,6 @@ def global_row_number(df: DataFrame, order: list[Column], col: str = "rank") ->
     return numbered.drop("_part", "_local", "_offset")
 
 
-# Bytes per (rank, movie_id) row, with room for the hash table's overhead.
-_RANK_ROW_BYTES = 64
-
-
-def _broadcast_threshold(spark) -> int:
-    value = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
-    try:
-        return int(value)
-    except ValueError:
-        units = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
-        number = value.rstrip("bBkKmMgG")
-        return int(float(number) * units[value[len(number):].lower() or "b"])
-
-
 def popularity_scores(train: DataFrame, half_life_days: float | None = None) -> DataFrame:
     """``movie_id, score``: training ratings per movie, optionally weighted
     by recency with the given half-life before the latest training time."""
@@ -84,16 +70,10 @@ def recommend_unseen(train: DataFrame, scores: DataFrame, k: int = 10) -> DataFr
     seen = train.select("user_id", "movie_id").distinct()
     reach = seen.groupBy("user_id").agg(F.least(F.count(F.lit(1)) + F.lit(k), F.lit(n_movies)).alias("_reach"))
     candidates = reach.select("user_id", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_reach"))).alias("rank"))
-    # Spark estimates an exploded side at the size of its input, which would
-    # let it broadcast the candidates.  The ranked movies' size is known
-    # exactly, so they are broadcast when that size is under the threshold;
-    # otherwise the join is a sort-merge join (adaptive execution splits the
-    # low ranks, which every user shares).
-    lookup = ranked.select("rank", "movie_id")
-    if n_movies * _RANK_ROW_BYTES <= _broadcast_threshold(train.sparkSession):
-        joined = candidates.join(F.broadcast(lookup), "rank")
-    else:
-        joined = candidates.hint("merge").join(lookup, "rank")
+    # Every rank has a movie. As a left join it lets Spark choose between broadcasting the ranked
+    # movies and sorting both sides, but never broadcast the candidates, whose size before they are
+    # exploded says little.
+    joined = candidates.join(ranked.select("rank", "movie_id"), "rank", "left")
     unseen = joined.join(seen, ["user_id", "movie_id"], "left_anti")
     top = top_k_per_group(unseen, ["user_id"], (F.col("rank").asc(),), k, rank_col="position")
     return top.select("user_id", F.col("position").cast("int"), "movie_id")

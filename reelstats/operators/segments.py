@@ -155,27 +155,17 @@ def gender_rating_gap(rated: DataFrame, women: str = "F", men: str = "M") -> Dat
 def distinct_raters_by_segment(clean: DataFrame, users: DataFrame, dim: str = "age") -> DataFrame:
     """``<dim>, n_users, n_movies, n_ratings`` behind each segment's ratings.
 
-    Counts come from user-level sums joined to users; distinct movies come
-    from distinct (segment, movie) pairs, each level aggregated partially.
+    Ratings are reduced to one row for each user and movie, which all three
+    counts come from.
     """
-    per_user = _users_with_sums(clean, users)
-    counts = per_user.groupBy(dim).agg(
-        F.count_distinct("user_id").alias("n_users"), F.sum("_n").alias("n_ratings")
-    )
-    user_movies = (
-        clean.where(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull())
-        .select("user_id", "movie_id")
-        .distinct()
-    )
-    user_dims = users.select("user_id", dim).distinct()
-    movies_per_dim = (
-        user_movies.join(user_dims, "user_id")
-        .select(dim, "movie_id")
-        .distinct()
+    pairs = clean.where(F.col("user_id").isNotNull()).groupBy("user_id", "movie_id").agg(F.count("*").alias("_n"))
+    versions = users.groupBy("user_id", dim).agg(F.count("*").alias("_versions"))
+    return (
+        pairs.join(versions, "user_id")
         .groupBy(dim)
-        .agg(F.count(F.lit(1)).alias("n_movies"))
-    )
-    joined = counts.join(movies_per_dim, counts[dim].eqNullSafe(movies_per_dim[dim]), "left").select(
-        counts[dim], "n_users", F.coalesce("n_movies", F.lit(0)).alias("n_movies"), "n_ratings"
+        .agg(
+            F.count_distinct("user_id").alias("n_users"),
+            F.count_distinct("movie_id").alias("n_movies"),
+            F.sum(F.col("_n") * F.col("_versions")).alias("n_ratings"),
+        )
     )
-    return joined

@@ -262,36 +262,7 @@ def test_absurd_times_do_not_fail(spark):
 
     df = ratings(spark, [(1, 1, 3, 9_200_000_000_000_000_000), (1, 2, 4, -9_000_000_000_000_000), (1, 3, 5, 86400 * 31)])
     months = {r.month: r.n_ratings for r in activity.ratings_per_month(df).collect()}
-    assert months["1970-02"] == 1
-
-
-def test_salted_join_equals_plain_join(spark):
-    from reelstats.operators import activity
-    from reelstats.operators.skew import join_per_key
-
-    # Made-up rows where user 1 holds a third of all ratings.
-    rows = [(1 if i % 3 == 0 else i % 50 + 2, i % 40, i % 5 + 1, i) for i in range(3000)] + [(None, 1, 3, 1)]
-    df = ratings(spark, rows)
-    per_user = df.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"), F.avg("rating").alias("m"))
-    plain = spark_rows(df.join(per_user, "user_id"))
-    salted = spark_rows(join_per_key(df, per_user, "user_id", "n", spread=8, hot_rows=100).select(*df.columns, "n", "m"))
-    plain = [(r[0], r[1], r[2], r[3], r[4], r[5]) for r in plain]
-    assert_same_rows(salted, plain, "salted join")
-    a = spark_rows(activity.user_normalized_ratings(df, hot_rows=100))
-    b = spark_rows(activity.user_normalized_ratings(df))
-    assert_same_rows(a, b, "normalized ratings")
-
-
-def test_salted_join_with_more_hot_keys_than_salted(spark):
-    from reelstats.operators.skew import join_per_key
-
-    # Made-up rows where users 1 and 2 each hold a third of the ratings.
-    rows = [(i % 3 + 1 if i % 3 < 2 else i % 50 + 3, i % 40, i % 5 + 1, i) for i in range(3000)]
-    df = ratings(spark, rows)
-    per_user = df.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
-    plain = spark_rows(df.join(per_user, "user_id"))
-    salted = join_per_key(df, per_user, "user_id", "n", spread=4, hot_rows=100, max_hot_keys=1)
-    assert_same_rows(spark_rows(salted.select("user_id", "movie_id", "rating", "rated_at", "n")), plain, "one salted")
+    assert months["1970-02"] == 1 and "null-null" not in months
 
 
 def test_merge_into_a_new_table(spark, scratch_dir):
