@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.llm.tables import read_table, stored
+from reelstats.llm.tables import plain_names, read_table, stored
 
 WINDOW = 10
 SHINGLE = 3
@@ -20,8 +20,9 @@ SHINGLE = 3
 #: Words are runs of digits, letters a to z and characters beyond ASCII.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
-#: Stands before the shingles of every document, so that each has a row after the join.
-_HEAD = 0
+#: One of the numbers below this stands before the shingles of every document, so that each has a
+#: row after the join. There are many of them, so that no task gets all documents.
+_HEADS = 4096
 
 #: Takes the place of a missing doc_id in joins.
 _NO_ID = -(2**63)
@@ -69,16 +70,17 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     # The lambda binds the words, which are then cut once for each text.
     of_text = F.transform(
         F.array(_words(F.col("text"))),
-        lambda w: F.struct(F.size(w).alias("n_words"), F.array(F.array(F.lit(_HEAD).cast("long")), *(_shingles(w, s) for s in sizes)).alias("shingles")),
+        lambda w: F.struct(F.size(w).alias("n_words"), F.array(F.array(F.pmod(F.xxhash64("doc_id", "text"), F.lit(_HEADS))), *(_shingles(w, s) for s in sizes)).alias("shingles")),
     )
     places = (
         documents.select("doc_id", F.xxhash64("text").alias("text_key"), F.explode(of_text).alias("of"))
         .select("doc_id", "text_key", "of.n_words", F.explode("of.shingles").alias("shingles"))
         .select("doc_id", "text_key", "n_words", F.posexplode("shingles").alias("place", "shingle"))
     )
-    wanted = shingles.select("shingle").union(documents.sparkSession.range(1).select(F.lit(_HEAD).cast("long"))).distinct()
-    known = stored(places.join(wanted, "shingle"), "benchmark-shingles")
-    docs, known = known.where(F.col("shingle") == _HEAD), known.where(F.col("shingle") != _HEAD)
+    wanted = shingles.select("shingle").union(documents.sparkSession.range(_HEADS)).distinct()
+    known = stored(places.join(stored(wanted, "benchmark-wanted"), "shingle"), "benchmark-shingles")
+    is_head = F.col("shingle").between(0, _HEADS - 1)
+    docs, known = known.where(is_head), known.where(~is_head)
 
     rarest = (
         shingles.join(known.groupBy("shingle").count(), "shingle", "left")
@@ -137,10 +139,11 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """``documents`` without the rows whose text holds a benchmark window, whatever other rows share their doc_id."""
+    names, documents = documents.columns, plain_names(documents)
     bad = find_contamination(documents, benchmark, window).where("contaminated")
     bad = bad.select(F.col("doc_id").alias("bad_id"), F.col("text_key").alias("bad_key")).distinct()
     same = documents["doc_id"].eqNullSafe(F.col("bad_id")) & (F.xxhash64(documents["text"]) == F.col("bad_key"))
-    return documents.join(bad, same, "left_anti")
+    return documents.join(bad, same, "left_anti").toDF(*names)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

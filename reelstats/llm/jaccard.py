@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from reelstats.llm import hashing
 from reelstats.llm.components import connected_components
 from reelstats.llm.sketch import RepeatSketch, sketch_repeats, text_bytes
-from reelstats.llm.tables import read_table, stored, texts_of
+from reelstats.llm.tables import plain_names, read_table, stored, texts_of
 
 SHINGLE = 4
 PERCENT = 85
@@ -267,9 +267,11 @@ def drop_near_duplicates(documents: DataFrame, shingle: int = 5, percent: int =
     """``documents`` with one row of each group of near duplicates: the one with the smallest doc_id.
 
     Rows without a doc_id stay, and so do texts without words. Different texts
-    that share a doc_id are documents of their own.
+    that share a doc_id are documents of their own. Of rows that share both,
+    the one with the smallest hash of all columns stays.
     """
-    key = F.xxhash64("text")
+    names, documents = documents.columns, plain_names(documents)
+    columns, key = documents.columns, F.xxhash64("text")
     shared = documents.where("doc_id is not null").groupBy(F.col("doc_id").alias("_shared")).agg(F.min(key).alias("_first"), F.max(key).alias("_last"))
     shared = stored(shared.where("_first <> _last").drop("_last"), "shared-ids")
     rows = documents.withColumn("_id", F.col("doc_id").cast("long"))
@@ -282,7 +284,8 @@ def drop_near_duplicates(documents: DataFrame, shingle: int = 5, percent: int =
     linked = linked.where("component_id <> doc_id").select(F.col("doc_id").alias("_copy")).distinct()
     left = rows.join(linked, F.col("_id") == F.col("_copy"), "left_anti")
     named, unnamed = left.where("_id is not null"), left.where("_id is null")
-    return named.dropDuplicates(["_id"]).unionByName(unnamed).drop("_id")
+    one = named.groupBy("_id").agg(F.min_by(F.struct(*columns), F.xxhash64(*columns)).alias("row")).select("row.*")
+    return one.unionByName(unnamed.drop("_id")).toDF(*names)
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelstats.llm.tables import read_table, stored, texts_of
+from reelstats.llm.tables import plain_names, read_table, stored, texts_of
 
 KINDS = ("email", "ip", "card", "phone")
 TERM = "term"
@@ -271,11 +271,12 @@ def replace_personal_data(documents: DataFrame) -> DataFrame:
     All rows and columns stay, and texts without personal data stay as they
     are. Where spans overlap, the first one names the whole.
     """
+    names, documents = documents.columns, plain_names(documents)
     found = find_personal_data(documents).where(F.size("spans") > 0).select("text_key", "spans")
     found = found.groupBy("text_key").agg(F.first("spans").alias("spans")).withColumnsRenamed({"text_key": "_text_key", "spans": "_spans"})
     joined = documents.join(found, F.xxhash64(documents["text"]) == F.col("_text_key"), "left")
     changed = F.when(F.col("_spans").isNotNull(), _replace(documents["text"], F.col("_spans"))).otherwise(documents["text"])
-    return joined.select(*(changed.alias(c) if c == "text" else documents[c] for c in documents.columns))
+    return joined.select(*(changed.alias(c) if c == "text" else documents[c] for c in documents.columns)).toDF(*names)
 
 
 def _number_of(kind: str) -> Column:

@@ -23,6 +23,11 @@ def texts_of(documents: DataFrame) -> DataFrame:
     return documents.select(documents["doc_id"].cast("long").alias("doc_id"), "text")
 
 
+def plain_names(documents: DataFrame) -> DataFrame:
+    """``documents`` with all columns but doc_id and text renamed, so that none clashes with an operator's own."""
+    return documents.toDF(*(c if c in ("doc_id", "text") else f"column_{i}" for i, c in enumerate(documents.columns)))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
