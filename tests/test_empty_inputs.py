@@ -25,7 +25,8 @@ def test_report_on_empty_tables(spark, empty_dir, name):
     df = cli.available_reports()[name](spark, empty_dir)
     rows = df.collect()
     if name in ("table_shape", "null_counts", "duplicate_count", "quality_report", "cleaning_summary",
-                "orphan_ratings", "unrated_count", "write_clean_tables", "ratings_batch_job"):
+                "orphan_ratings", "unrated_count", "write_clean_tables", "ratings_batch_job", "apply_delivery",
+                "erase_inactive_users"):
         assert rows, name
     else:
-        assert len(df.columns) > 0
+        assert rows == []
