@@ -22,7 +22,7 @@ from reelstats.llm import hashing
 from reelstats.llm.run_index import matching_statistics
 from reelstats.llm.sketch import RepeatSketch, sketch_repeats, text_bytes
 from reelstats.llm.tables import read_table, texts_of
-from reelstats.llm.windows import COLUMNS, PLACES, Marks, by_bucket, deal_windows, ends_of_runs, in_chunks, planes, repeated_windows, text_tags, unpacked, values
+from reelstats.llm.windows import COLUMNS, PLACES, Marks, bucket_of, by_bucket, deal_windows, ends_of_runs, in_chunks, planes, repeated_windows, text_tags, unpacked, values
 
 LENGTH = 400
 GRAM = 32
@@ -195,7 +195,7 @@ def remove_long_repeats(documents: DataFrame, length: int = LENGTH, frequent: in
     # Known repeats need no comparing and may go anywhere.
     turn = F.when(F.col("slot") < 0, F.pmod(F.xxhash64("doc"), F.lit(slots))).otherwise(0)
     marks = found.groupBy("slot", turn.alias("turn")).applyInPandas(compare, f"bucket long, {PLACES}")
-    dealt = docs.withColumn("bucket", F.coalesce(F.pmod("doc_id", F.lit(buckets)), F.pmod(F.xxhash64("text"), F.lit(buckets))))
+    dealt = docs.withColumn("bucket", bucket_of(F.col("doc_id"), F.col("text"), buckets))
     return (
         dealt.groupBy("bucket")
         .cogroup(marks.groupBy("bucket"))

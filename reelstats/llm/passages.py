@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from reelstats.llm import hashing
 from reelstats.llm.sketch import RepeatSketch, sketch_repeats, text_bytes
 from reelstats.llm.tables import read_table, texts_of
-from reelstats.llm.windows import PLACES, Marks, deal_windows, in_chunks, repeated_windows, text_tags
+from reelstats.llm.windows import PLACES, Marks, bucket_of, deal_windows, in_chunks, repeated_windows, text_tags
 
 WINDOW = 13
 
@@ -98,7 +98,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW) -> Data
     # Known repeats need no comparing and may go anywhere.
     turn = F.when(F.col("slot") < 0, F.pmod(F.xxhash64("doc"), F.lit(slots))).otherwise(0)
     marks = found.groupBy("slot", turn.alias("turn")).applyInPandas(lambda rows: repeated_windows(rows, buckets, True), f"bucket long, {PLACES}")
-    dealt = docs.withColumn("bucket", F.coalesce(F.pmod("doc_id", F.lit(buckets)), F.pmod(F.xxhash64("text"), F.lit(buckets))))
+    dealt = docs.withColumn("bucket", bucket_of(F.col("doc_id"), F.col("text"), buckets))
     return (
         dealt.groupBy("bucket")
         .cogroup(marks.groupBy("bucket"))

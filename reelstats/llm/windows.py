@@ -11,6 +11,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 
 def planes(numbers: np.ndarray) -> bytes:
     """The values' first bytes, then their second ones, and so on: so a codec finds the zeros."""
@@ -32,6 +35,18 @@ def text_tags(texts: list[bytes]) -> np.ndarray:
     return np.array([sum(t[:: len(t) // 64 + 1]) + len(t) & 255 for t in texts], np.uint8)
 
 
+#: A prime and a factor below it: ids with a common divisor spread over all buckets too.
+_PRIME, _FACTOR = 2**31 - 1, 1_103_515_245
+
+
+def _spread(residues: np.ndarray | Column, buckets: int) -> np.ndarray | Column:
+    return residues * _FACTOR % _PRIME % buckets
+
+
+def bucket_of(documents: Column, texts: Column, buckets: int) -> Column:
+    """The bucket that a document is dealt to, by its doc_id or, where that is null, by its text."""
+    return F.coalesce(_spread(F.pmod(documents, F.lit(_PRIME)), buckets), F.pmod(F.xxhash64(texts), F.lit(buckets)))
+
 
 def in_chunks(batches: Iterator[pd.DataFrame], most: int) -> Iterator[pd.DataFrame]:
     """The batches' rows again, with about ``most`` characters of text at a time, by doc_id."""
@@ -127,7 +142,7 @@ def repeated_windows(rows: pd.DataFrame, buckets: int, later_only: bool) -> pd.D
 
 def by_bucket(spans: tuple[np.ndarray, ...], buckets: int) -> pd.DataFrame:
     """Packed places with the bucket that their documents are dealt to."""
-    bucket = spans[0] % buckets
+    bucket = _spread(spans[0] % _PRIME, buckets)
     order = np.argsort(bucket, kind="stable")
     found, first = np.unique(bucket[order], return_index=True)
     parts = np.split(order, first[1:]) if len(found) else []
