@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -11,7 +12,9 @@ from pyspark.sql import functions as F
 
 from reelstats.plans import inputs
 from reelstats.plans.movie_reports import movies_with_stats
+from reelstats.plans.user_reports import RATINGS_WITH_USERS_SQL
 from reelstats.session import work_dir
+from reelstats.sources.by_user import RatingsByUser
 from reelstats.sources.sinks import write_parquet
 
 
@@ -55,3 +58,16 @@ def write_stats_single_file(spark: SparkSession, data_dir: str) -> DataFrame:
     path = os.path.join(work_dir(spark, "write_stats_single_file"), "movies_with_stats")
     write_parquet(movies_with_stats(spark, data_dir), path, num_files=1)
     return spark.read.parquet(path)
+
+
+def stored_ratings_with_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the clean ratings by user, then pair each with its user's attributes without moving it."""
+    stored = RatingsByUser(f"ratings_by_user_{uuid.uuid4().hex}", work_dir(spark, "stored_ratings_with_users"))
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    stored.create(inputs.clean_ratings(spark, data_dir), buckets)
+    return stored.with_users(inputs.clean_users(spark, data_dir)).select(
+        "user_id", "movie_id", "rating", "rated_at", "gender", "age", "occupation", "zip_code"
+    )
+
+
+STORED_RATINGS_WITH_USERS_SQL = RATINGS_WITH_USERS_SQL
