@@ -15,6 +15,7 @@ import string
 import zlib
 from bisect import bisect_right
 from collections import defaultdict
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -46,7 +47,7 @@ _WORD = re.compile(r"\S+")
 #: Words begin and end beside white space or one of these, and may hold some: o'brien, smith-jones.
 _PUNCTUATION = string.punctuation + "\u00a1\u00ab\u00b7\u00bb\u00bf\u2010\u2011\u2012\u2013\u2014\u2018\u2019\u201c\u201d\u201e\u2022\u2026\u3001\u3002\uff0c"
 _PART = re.compile(rf"[^\s{re.escape(_PUNCTUATION)}]+")
-_LONGEST = 40 * NEARBY
+_LONGEST = 200
 
 #: Slots of the table that tells which words are worth a closer look.
 _SLOTS = 1 << 20
@@ -103,12 +104,16 @@ def _fold(text: str) -> str:
     return lower if len(lower) == len(text) else "".join(c if len(c.lower()) > 1 else c.lower() for c in text)
 
 
+def _crc(text: str, before: int = 0) -> int:
+    return zlib.crc32(text.encode("utf-8", "surrogatepass"), before)
+
+
 def _slot(word: str) -> int:
-    return zlib.crc32(word.encode("utf-8", "surrogatepass")) % _SLOTS
+    return _crc(word) % _SLOTS
 
 
-def _outside(places: dict[str, list[int]], values: list[tuple[str, int, int]]) -> dict[str, list[int]]:
-    """``places`` (starts by word) without those that overlap a value."""
+def _merged(values: list[tuple[str, int, int]]) -> tuple[list[int], list[int]]:
+    """Starts and ends of the stretches that values cover, those that overlap or touch in one."""
     starts, ends = [], []
     for start, end in sorted((start, end) for _, start, end in values):
         if ends and start <= ends[-1]:
@@ -116,6 +121,12 @@ def _outside(places: dict[str, list[int]], values: list[tuple[str, int, int]]) -
         else:
             starts.append(start)
             ends.append(end)
+    return starts, ends
+
+
+def _outside(places: dict[str, list[int]], values: list[tuple[str, int, int]]) -> dict[str, list[int]]:
+    """``places`` (starts by word) without those that overlap a value."""
+    starts, ends = _merged(values)
 
     def free(start: int, end: int) -> bool:
         i = bisect_right(starts, end - 1)
@@ -125,39 +136,76 @@ def _outside(places: dict[str, list[int]], values: list[tuple[str, int, int]]) -
     return {w: at for w, at in left.items() if at}
 
 
+def _begins_word(text: str, start: int) -> bool:
+    """Whether only punctuation stands between ``start`` and the white space before it."""
+    while start and text[start - 1] in _PUNCTUATION:
+        start -= 1
+    return not start or text[start - 1].isspace()
+
+
 def _places(text: str | None, table: bytes) -> dict[str, list[int]]:
-    """Where words stand in ``text`` that ``table`` marks: 1 for a word, 2 for the first part of a longer one."""
+    """Where words stand in ``text`` that ``table`` marks: 1 for a word, 2 for the first part of a longer one.
+
+    Words of more than _LONGEST characters are found where they stand alone, shorter ones within others too.
+    """
     found, text = defaultdict(list), _fold(text or "")
     for m in _PART.finditer(text):
         mark, start = table[_slot(m[0])], m.start()
         if mark & 1:
             found[m[0]].append(start)
         if mark & 2:
-            end = m.end()
-            for more in _PART.finditer(text, end, start + _LONGEST + 1):
-                if more.end() > start + _LONGEST or any(c.isspace() for c in text[end : more.start()]):
+            end, crc = m.end(), _crc(m[0])
+            limit = len(text) if _begins_word(text, start) else start + _LONGEST
+            for more in _PART.finditer(text, end, limit + 1):
+                if more.end() > limit or any(c.isspace() for c in text[end : more.start()]):
                     break
-                end = more.end()
-                if table[_slot(text[start:end])] & 1:
+                crc, end = _crc(text[end : more.end()], crc), more.end()
+                if table[crc % _SLOTS] & 1:
                     found[text[start:end]].append(start)
     return found
 
 
-def _near(text: str, values: list[tuple[str, int, int]]) -> list[tuple[str, str, int, int]]:
-    """Value, word, its place, and a hash of the surroundings, for the words beside each value."""
-    taken = sorted((start, end) for _, start, end in values)
+def _words_between(text: str, low: int, high: int) -> list[tuple[int, str] | None]:
+    """Place and text of the first and the last NEARBY words of ``text[low:high]``; None where a line ends."""
+    first_end, last_start = text.find("\n", low, high), text.rfind("\n", low, high) + 1
+    first = [(m.start(), m[0]) for m in islice(_WORD.finditer(text, low, high if first_end < 0 else first_end), NEARBY)]
+    last_start = last_start or low
+    parts = text[last_start:high].rsplit(None, NEARBY)
+    skipped = len(parts[0]) if len(parts) > NEARBY else 0
+    last = [(m.start(), m[0]) for m in _WORD.finditer(text, last_start + skipped, high)]
+    if first_end >= 0:
+        return [*first, None, *last]
+    return first + [w for w in last if w[0] > first[-1][0]]
+
+
+def words_beside(text: str, values: list[tuple[str, int, int]]) -> list[tuple[str, str, int, int]]:
+    """Value, word, its place, and a hash of the surroundings, for the words beside each value.
+
+    A value counts as one word, whatever it touches. So no word is cut, and
+    each is looked at for a few values only.
+    """
+    starts, ends = _merged(values)
+    words, own = [], []
+    for start, end, before in zip(starts, ends, [0, *ends], strict=False):
+        words += _words_between(text, before, start)
+        own.append(len(words))
+        words.append((start, text[start:end]))
+    words += _words_between(text, ends[-1], len(text))
+    hashes, cores = [w and _crc(w[1]) for w in words], [None] * len(words)
+    for i in set(range(len(words))).difference(own):
+        core = words[i] and words[i][1].strip(_PUNCTUATION)
+        if core and len(core) > 2 and core[0].isalpha():
+            cores[i] = (_fold(core), words[i][0] + words[i][1].find(core))
     out = []
     for _, start, end in values:
-        before = text[max(0, start - _LONGEST) : start].rpartition("\n")[2]
-        after = text[end : end + _LONGEST].partition("\n")[0]
-        words = [(m[0], start - len(before) + m.start()) for m in _WORD.finditer(before)][-NEARBY:]
-        words += [(m[0], end + m.start()) for m in _WORD.finditer(after)][:NEARBY]
-        surroundings = hash(tuple(len(w) * 1000003 + sum(map(ord, w)) * 31 + ord(w[0]) for w, _ in words))
-        for word, place in words:
-            core = word.strip(_PUNCTUATION)
-            place += word.find(core)
-            if len(core) > 2 and core[0].isalpha() and not any(s < place + len(core) and place < e for s, e in taken):
-                out.append((text[start:end], _fold(core), place, surroundings))
+        at = own[bisect_right(starts, start) - 1]
+        low = high = at
+        while at - low < NEARBY and low and words[low - 1]:
+            low -= 1
+        while high - at < NEARBY and high + 1 < len(words) and words[high + 1]:
+            high += 1
+        surroundings = hash((*hashes[low:at], *hashes[at + 1 : high + 1]))
+        out += [(text[start:end], *core, surroundings) for core in cores[low : high + 1] if core]
     return out
 
 
@@ -168,7 +216,7 @@ _NEAR = T.StructType().add("value", T.StringType()).add("word", T.StringType()).
 @F.pandas_udf(T.StructType().add("values", _SPANS).add("near", T.ArrayType(_NEAR)))
 def _search(texts: pd.Series) -> pd.DataFrame:
     values = [find_values(t) for t in texts]
-    return pd.DataFrame({"values": values, "near": [_near(t, v) if v else [] for t, v in zip(texts, values, strict=True)]})
+    return pd.DataFrame({"values": values, "near": [words_beside(t, v) if v else [] for t, v in zip(texts, values, strict=True)]})
 
 
 def find_words(documents: DataFrame, words: DataFrame) -> DataFrame:
