@@ -10,6 +10,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelstats.llm.tables import stored
+
 #: Rows of the sketch. Each has 2**bits cells.
 DEPTH = 2
 
@@ -57,6 +59,8 @@ def sketch_repeats(
         hashes = np.concatenate(held)
         for row in range(DEPTH):
             cells = np.sort(_cells(hashes, row, bits))
+            # Enough of a cell's hashes to reach every number in ``least`` by themselves; more tell nothing.
+            cells = cells[np.arange(len(cells)) - np.searchsorted(cells, cells) < max(least)]
             slices, first = np.unique(cells >> np.uint64(_SLICE_BITS), return_index=True)
             parts = np.split(cells.astype(np.uint16), first[1:]) if len(slices) else []
             yield pd.DataFrame({"slice": slices.astype(np.int64) + (row << (bits - _SLICE_BITS)), "cells": [p.tobytes() for p in parts]})
@@ -81,7 +85,8 @@ def sketch_repeats(
 
     flags = np.zeros((len(least), DEPTH << (bits - _SLICE_BITS), 1 << (_SLICE_BITS - 3)), np.uint8)
     merged = documents.mapInPandas(count, schema).groupBy("slice").applyInPandas(add, "slice long, flags binary")
-    for row in merged.toLocalIterator():
+    # Stored first, since an iterator would run the partitions one after the other.
+    for row in stored(merged, "repeat-sketch").toLocalIterator():
         flags[:, row.slice] = np.frombuffer(row.flags, np.uint8).reshape(len(least), -1)
     return RepeatSketch(bits, least, documents.sparkSession.sparkContext.broadcast(flags.reshape(len(least), DEPTH, -1)))
 
