@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.operators import biases, recommend, tastes
+from reelstats.operators import biases, recommend, similarity, tastes
 from reelstats.plans import inputs
+from reelstats.plans.inputs import CLEAN_CTES
 
 # 2004-07-01 00:00:00 UTC in epoch seconds: the train/test boundary.
 SPLIT_AT = 1088640000
@@ -65,3 +66,24 @@ def taste_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def taste_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user of earlier ratings in one of eight groups of like taste."""
     return tastes.taste_groups(taste_profiles(spark, data_dir))
+
+
+def item_similarity_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each movie, the ten that the users who rated both rate most alike."""
+    return similarity.similar_movies(inputs.clean_ratings(spark, data_dir))
+
+
+ITEM_SIMILARITY_TOP_K_SQL = f"""
+WITH {CLEAN_CTES},
+latest AS (SELECT user_id, movie_id, rating::DOUBLE AS rating FROM clean_ratings WHERE user_id IS NOT NULL AND movie_id IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY user_id, movie_id ORDER BY rated_at DESC NULLS LAST, rating DESC) = 1),
+sums AS (SELECT l.movie_id, r.movie_id AS similar_movie_id, count(*) AS n, sum(l.rating) AS x, sum(r.rating) AS y,
+                sum(l.rating * l.rating) AS xx, sum(r.rating * r.rating) AS yy, sum(l.rating * r.rating) AS xy
+         FROM latest l JOIN latest r ON l.user_id = r.user_id AND l.movie_id <> r.movie_id GROUP BY ALL),
+scored AS (SELECT movie_id, similar_movie_id, n AS n_common,
+                  (n * xy - x * y) * (n / (n + 50.0::DOUBLE)) / (sqrt(n * xx - x * x) * sqrt(n * yy - y * y)) AS similarity
+           FROM sums WHERE n * xx > x * x AND n * yy > y * y)
+SELECT movie_id, row_number() OVER (PARTITION BY movie_id ORDER BY similarity DESC, n_common DESC, similar_movie_id) AS rank,
+       similar_movie_id, n_common, similarity
+FROM scored WHERE similarity > 0 QUALIFY rank <= 10
+"""
