@@ -2,8 +2,9 @@
 
 Pieces are dealt to groups, and each group is packed best-fit decreasing.
 Dual-feasible functions give a lower bound on the sequences that a group
-needs; where the packing meets it, the group is done. The others put the
-pieces of their least filled sequences together and pack those again.
+needs; where the packing meets it, only the least filled sequence is left
+open. The others open more. Groups put the pieces of open sequences together
+and pack those again.
 """
 
 from __future__ import annotations
@@ -132,8 +133,9 @@ def _pack_group(rows: pd.DataFrame, most: int) -> pd.DataFrame:
     offset[order] = ends - lengths[order] - np.repeat((ends - lengths[order])[first], np.diff(np.append(first, len(rows))))
     filled = np.bincount(place, lengths).astype(np.int64)
     passed_on = np.zeros(len(filled), bool)
-    if len(filled) > fewest_sequences(lengths, most):
-        passed_on[np.argsort(filled, kind="stable")[:PASSED_ON]] = True
+    # The last sequence of a group is seldom full, so it goes on even where no group could need fewer.
+    spare = PASSED_ON if len(filled) > fewest_sequences(lengths, most) else 1
+    passed_on[np.argsort(filled, kind="stable")[:spare]] = True
     return rows.assign(sequence_id=rows["key"].to_numpy()[order][first][place], offset=offset, settled=~passed_on[place])
 
 
