@@ -12,7 +12,7 @@ from collections import defaultdict
 
 import pytest
 
-from reelstats.llm import jaccard
+from reelstats.llm import embeddings, jaccard
 from reelstats.llm.components import connected_components
 from reelstats.llm.decontaminate import drop_contaminated, find_contamination
 from reelstats.llm.embeddings import link_vectors
@@ -268,7 +268,9 @@ def test_copies_hide_no_revealing_word(spark, changed):
     assert len(left) == len(rows) and not any("Zorblatt" in text for text in left.values())
 
 
-def test_linked_vectors(spark):
+@pytest.mark.parametrize("block", [embeddings.BLOCK, 15])
+def test_linked_vectors(spark, monkeypatch, block):
+    monkeypatch.setattr(embeddings, "BLOCK", block)
     rng = random.Random(5)
     unit = [[rng.gauss(0, 1) for _ in range(8)] for _ in range(12)]
     rows = [(i, [x + rng.gauss(0, 0.1) for x in unit[i % 12]]) for i in range(200)] + [(300, unit[0]), (301, unit[0])]
@@ -367,7 +369,9 @@ def test_language(marked):
 
     model = fit_language(marked, F.col("doc_id") % 4 != 2)
     rows = marked.select("doc_id", "lang", detect_language(F.col("text"), model).alias("found")).collect()
-    assert all(r.found.lang_pred == r.lang and 0 <= r.found.score <= 1 for r in rows if r.doc_id < 600)
+    held_out = [r for r in rows if r.doc_id < 600 and r.doc_id % 4 == 2]
+    assert {r.lang for r in held_out} == {"en", "xx"}
+    assert all(r.found.lang_pred == r.lang and 0 <= r.found.score <= 1 for r in held_out)
     assert {r.found.lang_pred for r in rows if r.doc_id >= 1000} == {"und"}
 
 
@@ -384,3 +388,16 @@ def test_empty_tables(spark, no_docs):
         pack_documents(no_docs, os.environ["TOKENIZER_DIR"]),
     ):
         assert result.collect() == []
+
+
+def test_classifiers_without_documents(spark):
+    from pyspark.sql import functions as F
+
+    docs = spark.createDataFrame([], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int")
+    text, every = F.lit("some words"), F.lit(True)
+    one = spark.range(1)
+    assert one.select(quality_score(text, fit_quality(docs, labels, every))).first()[0] == pytest.approx(0.5)
+    assert one.select(toxicity_score(text, fit_toxicity(docs, labels, every))).first()[0] == pytest.approx(0.5)
+    assert one.select(detect_language(text, fit_language(docs, every)).alias("found")).first().found.lang_pred == "und"
+    assert drop_poor_documents(docs, labels).collect() == []
