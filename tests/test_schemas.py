@@ -33,6 +33,7 @@ SCHEMAS = {
     "gender_rating_gap": "movie_id bigint, n_f bigint, avg_f double, n_m bigint, avg_m double, gap double",
     "genre_preferences_by_age": "age int, genre string, n_ratings bigint, avg_rating double",
     "incremental_movie_stats": "movie_id bigint, n_ratings bigint, max_rating int, min_rating int, avg_rating double",
+    "item_similarity_top_k": "movie_id bigint, rank int, similar_movie_id bigint, n_common bigint, similarity double",
     "latest_rating_per_pair": "user_id bigint, movie_id bigint, rating int, rated_at bigint",
     "merge_rating_batches": "user_id bigint, movie_id bigint, rating int, rated_at bigint",
     "movie_genres": "movie_id bigint, genre string",
@@ -63,6 +64,7 @@ SCHEMAS = {
     "recommend_top10_per_user": "user_id bigint, position int, movie_id bigint",
     "reject_invalid_ratings": "user_id bigint, movie_id bigint, rating int, rated_at bigint",
     "repeat_ratings": "user_id bigint, movie_id bigint, n_ratings bigint, min_rating int, max_rating int, first_rated_at bigint, last_rated_at bigint",
+    "stored_ratings_with_users": "user_id bigint, movie_id bigint, rating int, rated_at bigint, gender string, age int, occupation int, zip_code string",
     "stream_avg_rating_summary": "dimension string, segment string, n_ratings bigint, avg_rating double",
     "stream_clean_ratings": "user_id bigint, movie_id bigint, rating int, rated_at bigint",
     "stream_movie_stats": "movie_id bigint, n_ratings bigint, max_rating int, min_rating int, avg_rating double",
