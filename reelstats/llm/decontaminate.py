op10_benchmark_decontamination: find passages without shuffling texts

Symptom: Looking for benchmark passages shuffled more data than the documents hold: 660 MB written and 672 MB read for 0.51 GB of input.
Evidence: One stage wrote 565 MB. It sent every document's text through a join with the candidate places, only to compare their words.
Fix: Candidates are now checked against the word shingles already found in the same document, by 64-bit hashes that together cover all words of the passage. The rarest shingles are stored first, so Spark can broadcast that benchmark-sized table; tables that grow with the documents are merged.
Effect: at 0.6 GB of input CPU 336 -> 351 s, shuffle 0.75 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 0.66 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 365 -> 103 MB; at 6 GB of input CPU 1583 -> 1400 s, shuffle 8.11 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 12.35 -> 6.51 GB, longest task 31 -> 29 s, peak JVM execution memory of a task 144 -> 185 MB; with hot keys, at 0.6 GB of input CPU 224 -> 197 s, shuffle 0.24 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.22 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 251 -> 137 MB.

@@ -3,7 +3,8 @@
 A benchmark item is cut into windows of ``WINDOW`` consecutive words (a
 shorter item is one window). A window can only occur where all its shingles
 occur, so it is enough to join on its rarest one; length and position bounds
-drop impossible places, and the words themselves are compared at the end.
+drop impossible places, and the window's other shingles, 64-bit hashes of their
+words, must follow at their places. So texts are read once and never shuffled.
 Only DataFrame functions are used.
 """
 
@@ -65,7 +66,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     sizes = [r.size for r in windows.select(F.least("n", F.lit(SHINGLE)).alias("size")).distinct().collect()] or [SHINGLE]
     own_size = F.least("n", F.lit(SHINGLE))
     of_window = F.coalesce(*(F.when(own_size == s, _shingles(F.col("words"), s)) for s in sizes))
-    shingles = windows.select("window", "n", "words").distinct().select("window", "n", "words", F.posexplode(of_window).alias("offset", "shingle"))
+    shingles = windows.select("window", "n", "words").distinct().select("window", "n", F.posexplode(of_window).alias("offset", "shingle"))
 
     # The lambda binds the words, which are then cut once for each text.
     of_text = F.transform(
@@ -84,29 +85,31 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
 
     rarest = (
         shingles.join(known.groupBy("shingle").count(), "shingle", "left")
-        .groupBy("window", "n", "words")
+        .groupBy("window", "n")
         .agg(F.min(F.struct(F.coalesce("count", F.lit(0)).alias("count"), "shingle", "offset")).alias("rare"))
         .where("rare.count > 0")
-        .select("window", "n", "words", "rare.shingle", "rare.offset")
+        .select("window", "n", "rare.shingle", "rare.offset")
     )
+    # Stored, so that Spark knows its size and can leave the documents' shingles where they are.
+    rarest = stored(rarest, "benchmark-rarest")
     key = ["doc_id", "text_key"]
+    known = known.withColumn("doc_id", F.coalesce("doc_id", F.lit(_NO_ID)))
     candidates = (
-        known.withColumn("doc_id", F.coalesce("doc_id", F.lit(_NO_ID)))
-        .join(rarest, "shingle")
+        known.join(rarest, "shingle")
         .withColumn("start", F.col("place") - F.col("offset"))
         .where("start >= 0 and start + n <= n_words")
-        .select(*key, "window", "words", "start", "n")
+        .select(*key, "window", "start", "n")
         .distinct()
     )
-    texts = documents.select(F.coalesce("doc_id", F.lit(_NO_ID)).alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
-    found = (
-        texts.join(candidates.select(*key).distinct(), key, "left_semi")
-        .distinct()
-        .select(*key, F.explode(F.array(_words(F.col("text")))).alias("all"))
-        .join(candidates, key)
-        .where(F.slice("all", F.col("start") + 1, F.col("n")) == F.col("words"))
-        .select(*key, "window", "start", "n")
+    # Every SHINGLE-th shingle and the last one together hold all words of a window.
+    needed = shingles.where((F.col("offset") % SHINGLE == 0) | (F.col("offset") == F.col("n") - own_size))
+    # What comes from the documents grows with them, so it is merged and never broadcast.
+    missing = (
+        candidates.join(needed.select("window", "offset", "shingle"), "window")
+        .withColumn("place", F.col("start") + F.col("offset"))
+        .join(known.select(*key, "place", "shingle").hint("merge"), [*key, "place", "shingle"], "left_anti")
     )
+    found = candidates.join(missing.select(candidates.columns).hint("merge"), candidates.columns, "left_anti")
     found = stored(found, "benchmark-matches")
     hit_words = (
         found.select(*key, F.explode(F.sequence("start", F.col("start") + F.col("n") - 1)).alias("place"))

@@ -12,7 +12,7 @@ from collections import defaultdict
 
 import pytest
 
-from reelstats.llm import embeddings, jaccard
+from reelstats.llm import decontaminate, embeddings, jaccard
 from reelstats.llm.components import connected_components
 from reelstats.llm.decontaminate import drop_contaminated, find_contamination
 from reelstats.llm.embeddings import link_vectors
@@ -24,6 +24,7 @@ from reelstats.llm.passages import remove_repeated_passages
 from reelstats.llm.privacy import find_values, replace_personal_data
 from reelstats.llm.quality import drop_poor_documents, fit_quality, quality_score
 from reelstats.llm.run_index import matching_statistics
+from reelstats.llm.tables import stored
 from reelstats.llm.toxicity import fit_toxicity, toxicity_score
 
 DOC_SCHEMA = "doc_id long, text string, slot string, bucket string, rep string, cell string, token string"
@@ -187,6 +188,41 @@ def test_contamination(spark, docs):
     assert not any(r.contaminated for r in find_contamination(docs, benchmark.limit(0)).collect())
 
 
+def test_contamination_needs_every_word(spark):
+    passage = "one two three four five six seven eight nine ten".split()
+    echo = "la la la la la la la la la do".split()
+    changed = [" ".join([*passage[:i], "other", *passage[i + 1 :]]) for i in range(10)]
+    rows = [(i, text) for i, text in enumerate(changed)]
+    rows += [(10, " ".join(passage[1:])), (11, " ".join(echo[1:])), (12, None), (None, None), (None, changed[4])]
+    clean = len(rows)
+    rows += [(0, " ".join(["x", *passage])), (20, " ".join(["la", *echo])), (None, " ".join(passage)), (21, "x ONE-two")]
+    rows += [rows[clean]] * 2
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(passage)), (2, " ".join(echo)), (3, "one two")], "item_id long, text string")
+    found = find_contamination(docs, benchmark.where("item_id < 3")).where("contaminated").collect()
+    assert sorted((r.doc_id or 0, r.n_words, r.n_hit, r.items) for r in found) == [
+        (0, 10, 10, ["1"]),
+        *[(0, 11, 10, ["1"])] * 3,
+        (20, 11, 10, ["2"]),
+    ]
+    hits = [r.n_hit for r in find_contamination(docs, benchmark.where("item_id = 3")).collect()]
+    assert len(hits) == len(rows) and hits.count(2) == 8 + 1 + 3 + 1 + 1 and hits.count(0) == len(rows) - 14
+
+
+def test_contamination_reads_texts_once(spark, docs, monkeypatch):
+    plans = {}
+
+    def kept(df, job):
+        plans[job] = df._jdf.queryExecution().optimizedPlan().toString()
+        return stored(df, job)
+
+    monkeypatch.setattr(decontaminate, "stored", kept)
+    benchmark = spark.createDataFrame([(1, dict(corpus())[406])], "item_id long, text string")
+    assert find_contamination(docs, benchmark).where("contaminated").count() > 0
+    assert re.search(r"\btext#", plans["benchmark-shingles"])
+    assert not re.search(r"\btext#", plans["benchmark-matches"])
+
+
 def test_clean_rows_stay_beside_others_of_their_id(spark):
     rng = random.Random(9)
     texts = [words(rng, 40) for _ in range(6)]
